@@ -18,7 +18,10 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Let the optimizer pick broadcast only from measured sizes, never from guesses.
+    # Broadcast a join side only after adaptive execution has measured it, never on an estimate:
+    # per-unit and per-bucket tables grow with the fleet, and a wrong guess would ship a large
+    # table to every executor. Explicit broadcast hints stay for inputs of fixed size.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
