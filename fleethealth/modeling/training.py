@@ -7,6 +7,7 @@ trees, evaluates both on the held-out units, and publishes the one with the high
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -34,6 +35,7 @@ from fleethealth.schemas import (
 )
 
 HISTORY_KEYS = [DATASET, UNIT]
+ROWS_PER_TRAINING_PARTITION = 250_000
 RANDOM_FOREST = "random_forest"
 BOOSTED_TREES = "boosted_trees"
 
@@ -95,6 +97,15 @@ def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int
         complete = complete & F.col(c).isNotNull()
     tagged = features.join(sides, HISTORY_KEYS, "inner").withColumn("_complete", complete)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    total = tagged.count()
+    # Tree learners run several jobs per tree level; size the partitions to the data so small
+    # histories do not pay for many near-empty tasks, while large ones still spread out.
+    parts = max(1, math.ceil(total / ROWS_PER_TRAINING_PARTITION))
+    if parts < tagged.rdd.getNumPartitions():
+        cached = tagged
+        tagged = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged.count()
+        cached.unpersist()
     counts = tagged.groupBy("side").agg(
         F.count_if(F.col("_complete")).alias("kept"),
         F.count_if(~F.col("_complete")).alias("dropped"),

@@ -48,7 +48,7 @@ def _per_reading_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def _reading_rollup(telemetry: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per unit: cycles, readings, linked predictions and the reference's joined-row count.
+    """Per unit: cycles, readings, linked predictions and the relational view's joined-row count.
 
     Readings are deduplicated on id and predictions pre-aggregated on telemetry_id, so both sides
     of the join are hash-partitioned on the same key and the join adds no further exchange.
