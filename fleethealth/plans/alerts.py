@@ -15,6 +15,7 @@ def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raise_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One unresolved alert per logged prediction at warning level or above."""
     session.configure(spark)
     return A.raise_alerts(read_table(spark, tables_dir, "prediction_logs"))
 
@@ -29,6 +30,7 @@ FROM prediction_logs WHERE failure_probability >= 0.35
 
 
 def list_alerts(spark: SparkSession, tables_dir: str, active_only: bool = True, limit: int | None = None) -> DataFrame:
+    """Active (or all) alerts newest first, ranked from 1, optionally cut at ``limit``."""
     return A.list_alerts(_alerts(spark, tables_dir), active_only, limit)
 
 
@@ -39,6 +41,7 @@ FROM alerts WHERE NOT resolved
 
 
 def open_alerts_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open alerts and affected units per severity, whatever its case or padding."""
     return A.open_alerts_by_severity(_alerts(spark, tables_dir))
 
 
@@ -49,6 +52,7 @@ FROM alerts WHERE NOT resolved GROUP BY 1
 
 
 def alert_severity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts raised per day and severity, and how many of them are still open."""
     return A.alert_severity_daily(_alerts(spark, tables_dir))
 
 
@@ -60,6 +64,7 @@ FROM alerts GROUP BY 1, 2
 
 
 def alert_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and lower-median hours from alert to first resolution, per severity."""
     a = _alerts(spark, tables_dir)
     return A.alert_resolution_times(a, read_table(spark, tables_dir, "alert_resolutions"))
 

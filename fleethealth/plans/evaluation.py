@@ -32,6 +32,7 @@ _SCORED_SQL = """
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the fallback cycle rule against history failure labels, per dataset."""
     return E.confusion_matrix(fallback_scored_history(spark, tables_dir), [DATASET])
 
 
@@ -45,6 +46,7 @@ FROM {_SCORED_SQL} s GROUP BY dataset
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and class-1 precision, recall and F1 of the fallback rule, per dataset."""
     return E.classification_metrics(fallback_scored_history(spark, tables_dir), [DATASET])
 
 
@@ -60,6 +62,7 @@ FROM m
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of the fallback score against history failure labels, per dataset."""
     return E.roc_auc(fallback_scored_history(spark, tables_dir), [DATASET])
 
 
@@ -79,6 +82,7 @@ def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probability_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged failure probabilities in ten equal bins over [0, 1], empty bins included."""
     return E.probability_histogram(_predictions(spark, tables_dir))
 
 
@@ -92,10 +96,12 @@ FROM b LEFT JOIN c ON b.bin = c.bin
 
 
 def approx_probability_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of risk per model version."""
     return E.approx_quantiles(_predictions(spark, tables_dir), "failure_probability", ["model_version"])
 
 
 def model_monitoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, units, mean risk, positive rate and alert-level counts per model version."""
     return R.model_monitoring(_predictions(spark, tables_dir))
 
 
@@ -110,6 +116,7 @@ FROM prediction_logs GROUP BY model_version
 
 
 def model_version_daily_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume, mean risk and critical share per model version, to watch drift."""
     return R.model_version_daily_risk(_predictions(spark, tables_dir))
 
 
@@ -121,5 +128,6 @@ FROM prediction_logs GROUP BY 1, 2
 
 
 def approx_daily_active_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per day (exact) and distinct reporting units per day (estimated)."""
     session.configure(spark)
     return R.daily_active_units(read_table(spark, tables_dir, "telemetry_logs"))

@@ -32,6 +32,7 @@ def _logs(spark: SparkSession, tables_dir: str):
 
 
 def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-machine health summary as a DataFrame."""
     return H.machine_health_summary(*_logs(spark, tables_dir))
 
 
@@ -85,6 +86,7 @@ FROM s
 
 
 def system_health_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the fleet not at critical risk, as a percentage."""
     return K.system_health_index(summary(spark, tables_dir))
 
 
@@ -96,6 +98,7 @@ SELECT CASE WHEN count(DISTINCT unit_number) = 0 THEN 100.0 ELSE
 
 
 def mtbf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet mean time between failures as the dashboard defines it."""
     return K.mtbf(summary(spark, tables_dir))
 
 
@@ -106,6 +109,7 @@ SELECT CASE WHEN count(*) = 0 THEN NULL ELSE CAST(sum(total_cycles) AS DOUBLE)
 
 
 def availability_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cycles run per unit over 300 scheduled cycles, uncapped."""
     return K.availability_rate(summary(spark, tables_dir))
 
 
@@ -113,6 +117,7 @@ AVAILABILITY_RATE_SQL = _on_summary("SELECT avg(CAST(total_cycles AS DOUBLE)) /
 
 
 def oee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability x performance 0.95 x quality 0.99, as a percentage."""
     return K.oee(summary(spark, tables_dir))
 
 
@@ -135,6 +140,7 @@ SELECT unit_number, CASE WHEN current_failure_probability >= 0.7 THEN 'CRITICAL'
 
 
 def unit_total_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest cycle reached and distinct readings per unit."""
     return H.unit_total_cycles(read_table(spark, tables_dir, "telemetry_logs"))
 
 
@@ -145,6 +151,7 @@ FROM telemetry_logs GROUP BY unit_number
 
 
 def unit_average_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean probability per unit over predictions linked to its readings."""
     t, p, _ = _logs(spark, tables_dir)
     return H.unit_average_risk(t, p)
 
@@ -157,6 +164,7 @@ FROM r LEFT JOIN prediction_logs p ON p.telemetry_id = r.id GROUP BY r.unit_numb
 
 
 def open_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and total alerts per unit, by the stored flag."""
     return H.open_alert_counts(read_table(spark, tables_dir, "alerts"))
 
 
@@ -167,6 +175,7 @@ FROM alerts GROUP BY unit_number
 
 
 def latest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's current prediction: latest timestamp, ties to the highest id."""
     return H.latest_prediction(read_table(spark, tables_dir, "prediction_logs"))
 
 
@@ -177,6 +186,7 @@ QUALIFY row_number() OVER (PARTITION BY unit_number ORDER BY timestamp DESC, id
 
 
 def telemetry_prediction_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with each prediction made from it, or NULLs when it has none."""
     t, p, _ = _logs(spark, tables_dir)
     return H.telemetry_prediction_join(t, p)
 
@@ -189,6 +199,7 @@ FROM r LEFT JOIN prediction_logs p ON p.telemetry_id = r.id
 
 
 def risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every prediction classified NORMAL, WARNING or CRITICAL."""
     return risk_status_of(read_table(spark, tables_dir, "prediction_logs"))
 
 
@@ -200,6 +211,7 @@ FROM prediction_logs
 
 
 def top_riskiest_units(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` units with the highest current failure probability."""
     session.configure(spark)
     return R.top_riskiest_units(read_table(spark, tables_dir, "prediction_logs"), k)
 
@@ -215,6 +227,7 @@ FROM cur ORDER BY failure_probability DESC, unit_number LIMIT 10
 
 
 def unit_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a unit's risk status over its predictions in time order."""
     session.configure(spark)
     return R.unit_status_transitions(read_table(spark, tables_dir, "prediction_logs"))
 
@@ -230,6 +243,7 @@ FROM l WHERE prev IS NULL OR prev <> status
 
 
 def daily_fleet_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet health as it stood at the end of each day of the telemetry span."""
     t, p, a = _logs(spark, tables_dir)
     return R.daily_fleet_kpi_history(t, p, a, read_table(spark, tables_dir, "alert_resolutions"))
 

@@ -71,6 +71,7 @@ WHERE s.dataset = 'DS1' AND s.time_in_cycles > coalesce(m.mark, 0) AND s.time_in
 
 
 def fallback_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction rows for every reading scored by cycle count alone."""
     session.configure(spark)
     t = read_table(spark, tables_dir, "telemetry_logs").select("id", "unit_number", "time_in_cycles").dropDuplicates(["id"])
     return fallback_scores(t)

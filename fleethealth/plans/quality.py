@@ -76,6 +76,7 @@ def telemetry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycles a unit logged more than once under different ids."""
     return Q.duplicate_reading_report(_t(spark, tables_dir, "telemetry_logs"))
 
 
@@ -86,6 +87,7 @@ FROM telemetry_logs WHERE time_in_cycles IS NOT NULL GROUP BY 1, 2 HAVING count(
 
 
 def late_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings logged after a higher cycle of their unit, with the delay."""
     return Q.late_reading_report(_t(spark, tables_dir, "telemetry_logs"))
 
 
@@ -132,9 +134,11 @@ SELECT 'prediction_logs', id FROM prediction_logs WHERE telemetry_id IS NULL OR
 
 
 def parse_telemetry_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed message parsed into a typed reading, with a validity flag."""
     parsed = FD.parse_readings(_t(spark, tables_dir, "reading_feed"))
     return parsed.drop("reason")
 
 
 def feed_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed messages and deliveries per reason."""
     return FD.quarantine_report(FD.parse_readings(_t(spark, tables_dir, "reading_feed")))
