@@ -23,6 +23,15 @@ FILE_STEM = r"([^/]+?)(?:\.[^./]*)?$"
 class IngestResult:
     accepted: DataFrame
     quarantined: DataFrame
+    tagged: DataFrame
+
+    def report(self) -> DataFrame:
+        """One row: rows read, written and quarantined, counted in a single pass."""
+        return self.tagged.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("_keys_ok")).alias("rows_written"),
+            F.count_if(~F.col("_keys_ok")).alias("rows_quarantined"),
+        )
 
 
 def _read_csv(spark: SparkSession, paths: str | Sequence[str], schema, dataset_pattern: str) -> DataFrame:
@@ -46,7 +55,7 @@ def read_history_csv(spark: SparkSession, paths: str | Sequence[str], dataset_pa
     """
     df = clean_values(_read_csv(spark, paths, HISTORY_SCHEMA, dataset_pattern)).select(*HISTORY_COLUMNS)
     keys_ok = F.col(UNIT).isNotNull() & F.col(CYCLE).isNotNull() & F.col(DATASET).isNotNull()
-    return IngestResult(df.filter(keys_ok), df.filter(~keys_ok))
+    return IngestResult(df.filter(keys_ok), df.filter(~keys_ok), df.withColumn("_keys_ok", keys_ok))
 
 
 def read_rul_truth(spark: SparkSession, paths: str | Sequence[str], dataset_pattern: str = FILE_STEM) -> DataFrame:
