@@ -139,3 +139,35 @@ def cascade_delete(telemetry: DataFrame, predictions: DataFrame, before) -> tupl
         removed.withColumnRenamed("id", "telemetry_id"), "telemetry_id", "left_anti"
     ).select(*predictions.columns)
     return kept_t, kept_p, removed
+
+
+def stuck_sensor_report(telemetry: DataFrame, sensors=None, size: int = 5, bucket_cycles: int = 4096) -> DataFrame:
+    """Readings at which a drifting sensor has repeated one exact value over the unit's last ``size`` readings.
+
+    Wear makes the model sensors drift with noise, so a run of identical values points at a frozen
+    gateway or a dead channel rather than at the machine. Frames are the same (cycle, id) row frames
+    as the rolling features, computed per (unit, cycle bucket); NaN counts as missing, and a frame
+    with a missing value is not a run. One row per (reading, sensor) with the repeated value.
+    """
+    from fleethealth.operators.frames import trailing_frames
+    from fleethealth.schemas import MODEL_SENSORS
+
+    sensors = list(sensors or MODEL_SENSORS)
+    rows = telemetry.filter(F.col(CYCLE).isNotNull()).select(
+        "id", UNIT, CYCLE, *[nan_to_null(s).alias(s) for s in sensors]
+    )
+    aggs = {}
+    for s in sensors:
+        aggs[f"{s}__n"] = (lambda c: lambda w: F.count(F.col(c)).over(w))(s)
+        aggs[f"{s}__lo"] = (lambda c: lambda w: F.min(F.col(c)).over(w))(s)
+        aggs[f"{s}__hi"] = (lambda c: lambda w: F.max(F.col(c)).over(w))(s)
+    framed = trailing_frames(rows, [UNIT], CYCLE, "id", aggs, size, bucket_cycles=bucket_cycles, dedup=True)
+    stuck = F.array(*[
+        F.when((F.col(f"{s}__n") == size) & (F.col(f"{s}__lo") == F.col(f"{s}__hi")),
+               F.struct(F.lit(s).alias("sensor"), F.col(f"{s}__lo").alias("value")))
+        for s in sensors
+    ])
+    return (
+        framed.select("id", UNIT, CYCLE, F.explode(F.filter(stuck, lambda e: e.isNotNull())).alias("_s"))
+        .select("id", UNIT, CYCLE, "_s.sensor", "_s.value")
+    )

@@ -142,3 +142,21 @@ def parse_telemetry_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed messages and deliveries per reason."""
     return FD.quarantine_report(FD.parse_readings(_t(spark, tables_dir, "reading_feed")))
+
+
+def stuck_sensor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings at which a model sensor has shown one exact value over the unit's last five readings."""
+    return Q.stuck_sensor_report(_t(spark, tables_dir, "telemetry_logs"))
+
+
+STUCK_SENSOR_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT id, unit_number, time_in_cycles, '{s}' AS sensor, lo AS value FROM (
+      SELECT id, unit_number, time_in_cycles,
+        count(v) OVER w AS n, min(v) OVER w AS lo, max(v) OVER w AS hi
+      FROM (SELECT DISTINCT id, unit_number, time_in_cycles, CASE WHEN isnan({s}) THEN NULL ELSE {s} END AS v
+            FROM telemetry_logs WHERE time_in_cycles IS NOT NULL) r
+      WINDOW w AS (PARTITION BY unit_number ORDER BY time_in_cycles, id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+    WHERE n = 5 AND lo = hi"""
+    for s in ("sensor_2", "sensor_3", "sensor_4", "sensor_7", "sensor_8", "sensor_11", "sensor_12",
+              "sensor_13", "sensor_15", "sensor_17", "sensor_20", "sensor_21")
+)
