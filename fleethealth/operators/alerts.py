@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleethealth.operators.evaluation import lower_quantile
 from fleethealth.operators.ranking import global_rank
 from fleethealth.functions import alert_message, normalise_severity, risk_status, severity_or_null
 from fleethealth.schemas import CRITICAL_THRESHOLD, UNIT, WARNING_THRESHOLD
@@ -89,8 +90,8 @@ def alert_resolution_times(alerts: DataFrame, resolutions: DataFrame) -> DataFra
     """Count, mean and lower-median hours from alert to its first resolution, per severity.
 
     Clock skew can put a resolution before its alert; such times count as 0. The median is the
-    value at position ceil(n/2); ``percentile_disc(0.5)`` is exactly that, computed by Spark's
-    aggregate rather than by ranking every alert of a severity in one task.
+    value at position ceil(n/2), found by an exact bucketed selection so no task holds all
+    resolution times of a severity.
     """
     first = first_resolutions(resolutions)
     hours = F.greatest(
@@ -101,8 +102,8 @@ def alert_resolution_times(alerts: DataFrame, resolutions: DataFrame) -> DataFra
     timed = alerts.join(first, alerts["id"] == first["alert_id"], "inner").select(
         normalise_severity("severity").alias("severity"), hours.alias("hours")
     )
-    return timed.groupBy("severity").agg(
-        F.count(F.lit(1)).alias("resolved_alerts"),
-        F.avg("hours").alias("mean_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+    summary = timed.groupBy("severity").agg(
+        F.count(F.lit(1)).alias("resolved_alerts"), F.avg("hours").alias("mean_hours")
     )
+    median = lower_quantile(timed, "hours", ["severity"], 0.5, out="median_hours")
+    return summary.join(median, "severity", "left").select("severity", "resolved_alerts", "mean_hours", "median_hours")

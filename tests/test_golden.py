@@ -253,3 +253,16 @@ def test_percentile_disc_is_lower_median(spark):
     assert (r.severity, r.resolved_alerts, r.median_hours) == ("WARNING", 4, 2.0)
     assert r.mean_hours == pytest.approx(4.0)
     assert not math.isnan(r.mean_hours)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 1 << 20])
+def test_lower_quantile_matches_sorting(spark, buckets):
+    from fleethealth.operators.evaluation import lower_quantile
+
+    rng = random.Random(4)
+    rows = [(g, float(rng.randint(0, 40))) for g in ("a", "b") for _ in range(rng.randint(1, 60))] + [("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.quantile for r in lower_quantile(df, "v", ["g"], 0.5, buckets=buckets).collect()}
+    for g in ("a", "b", "c"):
+        vals = sorted(v for gg, v in rows if gg == g)
+        assert got[g] == vals[math.ceil(len(vals) / 2) - 1]
