@@ -8,6 +8,7 @@ trees, evaluates both on the held-out units, and publishes the one with the high
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -99,8 +100,9 @@ def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     total = tagged.count()
     # Tree learners run several jobs per tree level; size the partitions to the data so small
-    # histories do not pay for many near-empty tasks, while large ones still spread out.
-    parts = max(1, math.ceil(total / ROWS_PER_TRAINING_PARTITION))
+    # histories do not pay for many near-empty tasks, while every core still gets a share.
+    cores = tagged.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(total / ROWS_PER_TRAINING_PARTITION))
     if parts < tagged.rdd.getNumPartitions():
         cached = tagged
         tagged = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -153,6 +155,19 @@ def fit_boosted_trees(data: TrainingData, params: BoostingParams = BoostingParam
     return _pipeline(gbt, data.scaler).fit(data.train)
 
 
+def fit_both(data: TrainingData, forest: ForestParams = ForestParams(),
+             boosting: BoostingParams = BoostingParams()) -> tuple[PipelineModel, PipelineModel]:
+    """Fit the forest and the boosted trees at the same time from two driver threads.
+
+    Boosting runs its rounds one after another, each a few small jobs, so the cluster has room
+    for the forest's jobs in between; the two fits share the cached training rows.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest_job = pool.submit(fit_random_forest, data, forest)
+        boosted_job = pool.submit(fit_boosted_trees, data, boosting)
+        return forest_job.result(), boosted_job.result()
+
+
 def class_one_probability(model: PipelineModel, rows: DataFrame, out: str = "score") -> DataFrame:
     """Rows with the model's class-1 probability; model columns are dropped again."""
     scored = model.transform(rows)
@@ -163,9 +178,12 @@ def class_one_probability(model: PipelineModel, rows: DataFrame, out: str = "sco
 def validation_metrics(model: PipelineModel, data: TrainingData) -> dict[str, float]:
     scored = class_one_probability(model, data.validation).select(
         F.col("failure").alias("label"), "score", (F.col("score") > F.lit(LABEL_THRESHOLD)).cast("int").alias("predicted")
-    )
-    m = classification_metrics(scored).first()
-    auc = roc_auc(scored).first()
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = classification_metrics(scored).first()
+        auc = roc_auc(scored).first()
+    finally:
+        scored.unpersist()
     return {
         "accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"], "f1": m["f1"],
         "roc_auc": auc["auc"] if auc else None,
@@ -218,9 +236,10 @@ def train_and_publish(
     root = registry.registry_root(spark, root)
     data = prepare_training_data(history, validation, seed)
     try:
+        forest_model, boosted_model = fit_both(data, forest, boosting)
         fitted = {
-            RANDOM_FOREST: (fit_random_forest(data, forest), {"trees": forest.trees, "max_depth": forest.max_depth, "seed": forest.seed}),
-            BOOSTED_TREES: (fit_boosted_trees(data, boosting), {"rounds": boosting.rounds, "max_depth": boosting.max_depth, "step": boosting.step, "seed": boosting.seed}),
+            RANDOM_FOREST: (forest_model, {"trees": forest.trees, "max_depth": forest.max_depth, "seed": forest.seed}),
+            BOOSTED_TREES: (boosted_model, {"rounds": boosting.rounds, "max_depth": boosting.max_depth, "step": boosting.step, "seed": boosting.seed}),
         }
         metrics = {name: validation_metrics(m, data) for name, (m, _) in fitted.items()}
     finally:
