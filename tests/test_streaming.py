@@ -162,3 +162,28 @@ def test_stream_health_equals_batch(spark, sf0001, scratch):
     got = SM.current_summary(spark, f"{scratch}/sink")
     expected = machine_health_summary(*[read_table(spark, sf0001, n) for n in ("telemetry_logs", "prediction_logs", "alerts")])
     assert compare(got, expected.toPandas(), tol=1e-9) == []
+
+
+def test_scoring_picks_up_a_model_published_between_batches(spark, sf0001, scratch):
+    from fleethealth.modeling import registry
+    from fleethealth.modeling import training as TR
+    from fleethealth.operators.features import feature_matrix
+
+    root = f"{scratch}/registry"
+    feats = feature_matrix(read_table(spark, sf0001, "telemetry_logs"), dedup=True).withColumn("late", F.lit(False))
+    feats = feats.join(read_table(spark, sf0001, "telemetry_logs").select("id", "timestamp").dropDuplicates(["id"]), "id")
+    SS.score_batch(feats, 0, f"{scratch}/sink", registry_root=root)
+    data = TR.prepare_training_data(read_table(spark, sf0001, "run_history"))
+    try:
+        model = TR.fit_random_forest(data, TR.ForestParams(trees=3, max_depth=3))
+    finally:
+        data.release()
+    registry.save_bundle(spark, root, "rf-test", "random_forest", model, list(TR.MODEL_FEATURES), {}, {})
+    registry.publish(spark, root, "rf-test")
+    SS.score_batch(feats, 1, f"{scratch}/sink", registry_root=root)
+    by_batch = {
+        (r.batch_id, r.model_version)
+        for r in spark.read.parquet(f"{scratch}/sink/predictions").select("batch_id", "model_version").distinct().collect()
+    }
+    assert (0, "fallback") in by_batch and (1, "rf-test") in by_batch
+    assert not any(b == 0 and v == "rf-test" for b, v in by_batch)
