@@ -26,7 +26,6 @@ from fleethealth.operators.features import feature_matrix
 from fleethealth.operators.labels import failure_label, remaining_useful_life
 from fleethealth.operators.prepare import fit_standard_scaler, scaled_name, scaler_statement, split_by_unit
 from fleethealth.schemas import (
-    BASE_FEATURES,
     DATASET,
     FAILURE_HORIZON,
     LABEL_THRESHOLD,
@@ -281,7 +280,7 @@ def train_single(history: DataFrame, model: str, root: str | None = None, forest
 
 
 __all__ = [
-    "BASE_FEATURES", "ForestParams", "BoostingParams", "labelled_features", "prepare_training_data",
+    "ForestParams", "BoostingParams", "labelled_features", "prepare_training_data",
     "fit_random_forest", "fit_boosted_trees", "class_one_probability", "train_and_publish", "train_single",
     "pick_winner",
 ]

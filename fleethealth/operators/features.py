@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleethealth.functions import nan_to_null
 from fleethealth.operators.frames import DEFAULT_BUCKET_CYCLES, rolling_mean, rolling_std, trailing_frames
 from fleethealth.schemas import (
-    BASE_FEATURES,
     CYCLE,
     MODEL_SENSORS,
     ROLL_SIZE,
@@ -99,4 +98,4 @@ def feature_matrix(
     return framed.select(*lead, *keys, *base, *rolling, *tail)
 
 
-__all__ = ["select_features", "rolling_features", "feature_matrix", "BASE_FEATURES"]
+__all__ = ["select_features", "rolling_features", "feature_matrix"]

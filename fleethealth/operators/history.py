@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleethealth.functions import nan_to_null
-from fleethealth.operators.health import latest_prediction
 from fleethealth.schemas import CHART_SENSORS, CYCLE, DATASET, HISTORY_COLUMNS, READING_VALUES, UNIT
 
 # Units seeded into an empty log for a demonstration: dataset DS1 units 1, 2, 3 up to cycles 110, 100, 90.

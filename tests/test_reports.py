@@ -1,9 +1,5 @@
 """Jobs without a SQL statement: approximate reports, loading laws, clean copies and deletes."""
 
-import datetime as dt
-
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from fleethealth.operators import history as HI
