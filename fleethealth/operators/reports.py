@@ -171,15 +171,17 @@ def daily_fleet_kpi_history(
         )
     ).groupBy("day").agg(F.sum("_do").alias("_do"))
 
+    # The calendar starts at the earliest change of any running total; each earliest day is a
+    # scalar subquery over a table of one row per day.
     span = telemetry.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    starts = (
-        unit_deltas.select(F.min("day").alias("_a"))
-        .crossJoin(crit_deltas.select(F.min("day").alias("_b")))
-        .crossJoin(open_deltas.select(F.min("day").alias("_c")))
-        .crossJoin(span)
-    )
-    calendar = starts.select(
-        F.explode(F.sequence(F.least("_a", "_b", "_c", "_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY"))).alias("day"),
+    start = F.least(
+        unit_deltas.select(F.min("day")).scalar(),
+        crit_deltas.select(F.min("day")).scalar(),
+        open_deltas.select(F.min("day")).scalar(),
+        F.col("_lo"),
+    )
+    calendar = span.select(
+        F.explode(F.sequence(start, F.col("_hi"), F.expr("INTERVAL 1 DAY"))).alias("day"),
         "_lo",
     )
     totals = (
