@@ -89,13 +89,24 @@ def labelled_features(history: DataFrame, horizon: int = FAILURE_HORIZON) -> Dat
     return feature_matrix(labelled, keys=HISTORY_KEYS, tie_col="_row", extra=["failure"], dedup=True)
 
 
-def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int = 42) -> TrainingData:
+def tagged_features(history: DataFrame, validation: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Labelled feature rows tagged with their unit's ``side`` and ``_complete`` (all 39 set), and the sides."""
     features = labelled_features(history)
     sides = split_by_unit(history.filter(F.col("time_in_cycles").isNotNull()), validation, seed, HISTORY_KEYS)
     complete = F.lit(True)
     for c in MODEL_FEATURES:
         complete = complete & F.col(c).isNotNull()
-    tagged = features.join(sides, HISTORY_KEYS, "inner").withColumn("_complete", complete)
+    return features.join(sides, HISTORY_KEYS, "inner").withColumn("_complete", complete), sides
+
+
+def training_rows(history: DataFrame, validation: float = 0.2, seed: int = 42) -> DataFrame:
+    """The rows a model is fitted on: complete feature rows of the training units."""
+    tagged, _ = tagged_features(history, validation, seed)
+    return tagged.filter(F.col("_complete") & (F.col("side") == "train"))
+
+
+def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int = 42) -> TrainingData:
+    tagged, sides = tagged_features(history, validation, seed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     total = tagged.count()
     # Tree learners run several jobs per tree level; size the partitions to the data so small
@@ -280,7 +291,7 @@ def train_single(history: DataFrame, model: str, root: str | None = None, forest
 
 
 __all__ = [
-    "ForestParams", "BoostingParams", "labelled_features", "prepare_training_data",
+    "ForestParams", "BoostingParams", "labelled_features", "tagged_features", "training_rows", "prepare_training_data",
     "fit_random_forest", "fit_boosted_trees", "class_one_probability", "train_and_publish", "train_single",
     "pick_winner",
 ]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleethealth import session
 from fleethealth.functions import fallback_probability, predicted_label
+from fleethealth.modeling.training import training_rows
 from fleethealth.operators import evaluation as E
+from fleethealth.operators.drift import feature_drift
+from fleethealth.operators.features import feature_matrix
+from fleethealth.plans.features import FEATURE_MATRIX_SQL
 from fleethealth.operators import labels as L
 from fleethealth.operators import reports as R
-from fleethealth.schemas import CYCLE, DATASET
+from fleethealth.schemas import CYCLE, DATASET, MODEL_FEATURES
 from fleethealth.sources.tables import read_table
 
 
@@ -130,3 +135,35 @@ def approx_daily_active_units(spark: SparkSession, tables_dir: str) -> DataFrame
     """Readings per day (exact) and distinct reporting units per day (estimated)."""
     session.configure(spark)
     return R.daily_active_units(read_table(spark, tables_dir, "telemetry_logs"))
+
+
+def model_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model version and day, how far each of the 39 model features of the scored readings
+    has moved from the training rows, in training deviations.
+
+    The scored readings are the logged readings each prediction names, with the features the
+    scorer builds from the telemetry log. The training side is what the training job fits on:
+    the complete feature rows of the run-to-failure units it keeps for training, so the figures
+    are those of the scaler stored with a model trained on these histories.
+    """
+    session.configure(spark)
+    telemetry = read_table(spark, tables_dir, "telemetry_logs")
+    predictions = read_table(spark, tables_dir, "prediction_logs")
+    history = read_table(spark, tables_dir, "run_history")
+    features = feature_matrix(telemetry, dedup=True)
+    scored = predictions.filter(F.col("telemetry_id").isNotNull()).select(
+        "model_version", F.to_date("timestamp").alias("day"), F.col("telemetry_id").alias("id")
+    ).join(features, "id", "inner")
+    return feature_drift(scored, training_rows(history))
+
+
+# The scored side of the drift report: per model version, day and feature, the count, mean and
+# population deviation of the features of the readings the predictions name.
+SCORED_FEATURE_MOMENTS_SQL = f"""
+WITH f AS ({FEATURE_MATRIX_SQL}),
+s AS (SELECT p.model_version, CAST(p.timestamp AS DATE) AS day, f.* FROM prediction_logs p JOIN f ON f.id = p.telemetry_id)
+""" + "\nUNION ALL\n".join(
+    f"SELECT model_version, day, {i} AS position, '{c}' AS feature, CAST(count({c}) AS BIGINT) AS \"values\", "
+    f"avg({c}) AS mean, stddev_pop({c}) AS std FROM s GROUP BY model_version, day"
+    for i, c in enumerate(MODEL_FEATURES, start=1)
+)
