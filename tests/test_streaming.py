@@ -187,3 +187,44 @@ def test_scoring_picks_up_a_model_published_between_batches(spark, sf0001, scrat
     }
     assert (0, "fallback") in by_batch and (1, "rf-test") in by_batch
     assert not any(b == 0 and v == "rf-test" for b, v in by_batch)
+
+
+def _feed_batch(spark, rows):
+    """Made-up feed messages: (message_id, minutes after T0, payload)."""
+    from fleethealth.schemas import FEED_SCHEMA
+
+    return spark.createDataFrame(
+        [(m, T0 + dt.timedelta(minutes=t), "gw-1", p) for m, t, p in rows], FEED_SCHEMA
+    )
+
+
+def _payload(unit, cycle):
+    return f'{{"unit_number": {unit}, "time_in_cycles": {cycle}, "sensor_2": {640 + cycle / 10}}}'
+
+
+def test_ingest_logs_each_message_once_at_its_first_delivery(spark, scratch):
+    from fleethealth.streaming import ingest as SI
+
+    log, quarantine = f"{scratch}/log", f"{scratch}/quarantine"
+    batches = [
+        # message 2 arrives twice in one batch; message 4 is broken text
+        [(1, 0, _payload(1, 1)), (2, 5, _payload(1, 2)), (2, 1, _payload(1, 2)), (3, 2, _payload(2, 1)),
+         (4, 3, "{not json")],
+        # message 3 comes again; message 900 lies far outside the earlier id range
+        [(3, 60, _payload(2, 1)), (900, 61, _payload(2, 2))],
+        # messages 1 and 900 come again next to new ids around them
+        [(1, 120, _payload(1, 1)), (900, 121, _payload(2, 2)), (899, 122, _payload(3, 1)), (5, 123, _payload(1, 3))],
+    ]
+    for bid, rows in enumerate(batches):
+        SI.ingest_batch(_feed_batch(spark, rows), bid, log, quarantine, id_offset=1000)
+    # a replayed batch overwrites its own output
+    SI.ingest_batch(_feed_batch(spark, batches[1]), 1, log, quarantine, id_offset=1000)
+
+    got = {r.message_id: r for r in SI.ingested_log(spark, log).collect()}
+    first = {1: 0, 2: 1, 3: 2, 900: 61, 899: 122, 5: 123}
+    assert set(got) == set(first)
+    for m, minutes in first.items():
+        assert got[m].timestamp == T0 + dt.timedelta(minutes=minutes)
+        assert got[m].id == 1000 + m
+    rejected = spark.read.parquet(quarantine).collect()
+    assert [(r.message_id, r.reason) for r in rejected] == [(4, "malformed")]
