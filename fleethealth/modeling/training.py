@@ -106,7 +106,7 @@ def training_rows(history: DataFrame, validation: float = 0.2, seed: int = 42) -
 
 
 def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int = 42) -> TrainingData:
-    tagged, sides = tagged_features(history, validation, seed)
+    tagged, _ = tagged_features(history, validation, seed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     total = tagged.count()
     # Tree learners run several jobs per tree level; size the partitions to the data so small
@@ -118,13 +118,15 @@ def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int
         tagged = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
         tagged.count()
         cached.unpersist()
+    # Every unit of the split has feature rows (both come from the rows with a cycle), so the
+    # cached rows give the unit counts too, without running the split again.
     counts = tagged.groupBy("side").agg(
         F.count_if(F.col("_complete")).alias("kept"),
         F.count_if(~F.col("_complete")).alias("dropped"),
+        F.count_distinct(*[F.col(k) for k in HISTORY_KEYS]).alias("units"),
     ).collect()  # two rows, one per side
-    unit_counts = sides.groupBy("side").count().collect()  # two rows
     by_side = {r["side"]: r for r in counts}
-    units = {r["side"]: r["count"] for r in unit_counts}
+    units = {side: r["units"] for side, r in by_side.items()}
     train = tagged.filter(F.col("_complete") & (F.col("side") == "train"))
     val = tagged.filter(F.col("_complete") & (F.col("side") == "validation"))
     dropped = sum(r["dropped"] for r in counts)
