@@ -44,7 +44,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts of the base kinds, a digest of their places, and all places."""
     found = secrets.find_secrets(documents(spark, tables_dir))
     base = F.filter("found", lambda s: s["order"] < len(secrets.BASE_RULES))
-    counts = [F.size(F.filter("found", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
     return found.select("doc_id", *counts, _digest(secrets.span_list(base)).alias("base_sha256"), secrets.span_list(F.col("found")).alias("spans"))
 
 
