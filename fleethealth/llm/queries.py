@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleethealth.llm import decontamination, licenses, mixing, quality, secrets, simhash, toxicity
-from fleethealth.llm.storage import documents, written
+from fleethealth.llm import decontamination, licenses, lines, mixing, quality, repeats, secrets, simhash, toxicity, warc
+from fleethealth.llm.storage import documents, new_folder, written
 
 
 def _digest(text: Column) -> Column:
@@ -70,3 +70,24 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     sized = written(mixing.sized_documents(documents(spark, tables_dir)), "mix_sizes")
     return mixing.mix(sized, mixing.source_cuts(sized)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word windows that start earlier in the corpus."""
+    stripped = repeats.remove_repeats(documents(spark, tables_dir))
+    return stripped.select("doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    cleaned = lines.remove_repeated_lines(documents(spark, tables_dir))
+    return cleaned.select("doc_id", "line_counts.*", "text")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list the captures by URL and time."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(documents(spark, tables_dir, "pages"), path)
+    return warc.capture_history(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "archive", "offset"
+    )

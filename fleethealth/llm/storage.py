@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from fleethealth import session
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new path under the shared work folder."""
+    return f"{session.work_root(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table under the shared work folder and read it back."""
-    path = f"{session.work_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex[:12]}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -30,3 +35,18 @@ def looked_up(df: DataFrame, table: DataFrame, on: Column, how: str, broadcast_r
     """
     small = table.limit(broadcast_rows + 1).count() <= broadcast_rows
     return df.join(F.broadcast(table) if small else table, on, how)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Documents with ``id``, which orders the documents, and ``copy``, which tells apart rows that share one.
+
+    Null ids come after all others. ``copy`` is a hash of the text where ids repeat, else zero. The
+    columns ``doc_id`` and ``text`` are kept, null texts as empty ones, and ``document`` has the whole
+    row as it came.
+    """
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    repeated = docs.groupBy(ids.alias("id")).count().where("count > 1").limit(1).count() > 0
+    return docs.select(
+        "doc_id", ids.alias("id"), (F.hash("text") if repeated else F.lit(0)).alias("copy"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.struct(*docs.columns).alias("document"),
+    )
