@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from fleethealth import session
 
 
+#: Rows that Python takes at once. Texts can be long, so a batch must hold far fewer than the default.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Apply the session settings that the jobs rely on."""
+    session.configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new path under the shared work folder."""
     return f"{session.work_root(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
@@ -17,14 +27,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new Parquet table under the shared work folder and read it back."""
+    prepare(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
-    """A stored table, with the session settings that the jobs rely on."""
-    session.configure(spark)
+    """A stored table of the corpus."""
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
