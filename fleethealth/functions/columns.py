@@ -58,7 +58,7 @@ def predicted_label(p, threshold: float = LABEL_THRESHOLD) -> Column:
 
 def normalise_severity(c) -> Column:
     """Trim white space and upper-case, so ' critical ' and 'CRITICAL' agree."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def safe_ratio(num, den) -> Column:

@@ -7,7 +7,6 @@ trees, evaluates both on the held-out units, and publishes the one with the high
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -35,7 +34,8 @@ from fleethealth.schemas import (
 )
 
 HISTORY_KEYS = [DATASET, UNIT]
-ROWS_PER_TRAINING_PARTITION = 250_000
+# Partitions of the cached training rows.
+TRAINING_PARTITIONS = 8
 RANDOM_FOREST = "random_forest"
 BOOSTED_TREES = "boosted_trees"
 
@@ -79,14 +79,14 @@ def history_row_key(df: DataFrame) -> F.Column:
 
 
 def labelled_features(history: DataFrame, horizon: int = FAILURE_HORIZON) -> DataFrame:
-    """The 39 features of every distinct history row with its ``failure`` label.
+    """The 39 features of every history row with its ``failure`` label.
 
-    Exact repeated lines count once, in the frames and in the label. Frames follow
-    (cycle, row key), so two different rows for one cycle get a stable order.
+    Repeated lines are rows like any other. Frames follow (cycle, row key), so different rows for
+    one cycle get a stable order, and the order of equal ones makes no difference.
     """
     rows = history.filter(F.col("time_in_cycles").isNotNull()).withColumn("_row", history_row_key(history))
     labelled = failure_label(remaining_useful_life(rows, HISTORY_KEYS), horizon)
-    return feature_matrix(labelled, keys=HISTORY_KEYS, tie_col="_row", extra=["failure"], dedup=True)
+    return feature_matrix(labelled, keys=HISTORY_KEYS, tie_col="_row", extra=["failure"])
 
 
 def tagged_features(history: DataFrame, validation: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -105,19 +105,17 @@ def training_rows(history: DataFrame, validation: float = 0.2, seed: int = 42) -
     return tagged.filter(F.col("_complete") & (F.col("side") == "train"))
 
 
-def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int = 42) -> TrainingData:
+def prepare_training_data(history: DataFrame, validation: float = 0.2, seed: int = 42,
+                          partitions: int = TRAINING_PARTITIONS) -> TrainingData:
+    """Split, label and cache the rows for fitting.
+
+    The forest samples rows per partition, so the same history gives the same model only with the
+    same ``partitions``; the number depends on neither the cluster nor the data. Raise it for
+    histories of many millions of rows.
+    """
     tagged, _ = tagged_features(history, validation, seed)
+    tagged = tagged.repartition(partitions, *HISTORY_KEYS, "_row").sortWithinPartitions(*HISTORY_KEYS, "_row")
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    total = tagged.count()
-    # Tree learners run several jobs per tree level; size the partitions to the data so small
-    # histories do not pay for many near-empty tasks, while every core still gets a share.
-    cores = tagged.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, math.ceil(total / ROWS_PER_TRAINING_PARTITION))
-    if parts < tagged.rdd.getNumPartitions():
-        cached = tagged
-        tagged = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        tagged.count()
-        cached.unpersist()
     # Every unit of the split has feature rows (both come from the rows with a cycle), so the
     # cached rows give the unit counts too, without running the split again.
     counts = tagged.groupBy("side").agg(

@@ -28,7 +28,7 @@ def feature_moments(df: DataFrame, features: Sequence[str] = MODEL_FEATURES, by:
     aggs = []
     for c in features:
         v = nan_to_null(c)
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__std")]
+        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.when(F.min(v) < F.max(v), F.stddev_pop(v)).when(F.count(v) > 0, 0.0).alias(f"{c}__std")]
     wide = df.groupBy(*by).agg(*aggs)
     stack = ", ".join(f"{i}, '{c}', `{c}__n`, `{c}__mean`, `{c}__std`" for i, c in enumerate(features, start=1))
     return wide.selectExpr(

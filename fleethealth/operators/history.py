@@ -33,15 +33,15 @@ def unit_history(
 ) -> DataFrame:
     """Each unit's last ``last_n`` readings by (cycle, id), numbered 1 = oldest, with their risk.
 
-    The top-n filter on ``row_number`` is planned as a ``WindowGroupLimit`` that also runs before
+    Replayed copies share a rank, so they are dropped after the cut. The top-n filter is planned as a ``WindowGroupLimit`` that also runs before
     the shuffle, so a unit with a very long history sends at most ``last_n`` rows per input split.
     """
     r = telemetry.filter(F.col(CYCLE).isNotNull())
     if units is not None:
         r = r.filter(F.col(UNIT).isin(list(units)))
-    r = r.select("id", UNIT, CYCLE, *[nan_to_null(s).alias(s) for s in sensors]).dropDuplicates(["id"])
+    r = r.select("id", UNIT, CYCLE, *[nan_to_null(s).alias(s) for s in sensors])
     newest = Window.partitionBy(UNIT).orderBy(F.col(CYCLE).desc(), F.col("id").desc())
-    recent = r.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= last_n)
+    recent = r.withColumn("_rn", F.dense_rank().over(newest)).filter(F.col("_rn") <= last_n).dropDuplicates(["id"])
     per_unit = Window.partitionBy(UNIT).orderBy(F.col(CYCLE), F.col("id"))
     recent = recent.withColumn("position", F.row_number().over(per_unit).cast("int"))
     p = _latest_per_reading(predictions)

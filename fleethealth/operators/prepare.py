@@ -47,13 +47,13 @@ def fit_standard_scaler(train: DataFrame, cols: Sequence[str] = BASE_FEATURES) -
     aggs = []
     for c in cols:
         v = nan_to_null(c)
-        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__std")]
+        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__std"), (F.min(v) < F.max(v)).alias(f"{c}__varies")]
     row = train.agg(*aggs).first()
     stats = {}
     for c in cols:
         mean = row[f"{c}__mean"]
-        std = row[f"{c}__std"]
-        stats[c] = (0.0 if mean is None else float(mean), 1.0 if (std is None or std == 0.0) else float(std))
+        # Sums merged over partitions leave a constant column a tiny deviation, so its range decides.
+        stats[c] = (0.0 if mean is None else float(mean), float(row[f"{c}__std"]) if row[f"{c}__varies"] else 1.0)
     return stats
 
 

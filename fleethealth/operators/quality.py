@@ -50,7 +50,9 @@ def validate_rows(df: DataFrame, table: str, parent_ids: DataFrame | None = None
     checks.append(F.when(F.col("_copies").isNotNull(), F.lit("primary_key")))
     if parent_ids is not None and "telemetry_id" in df.columns:
         parents = parent_ids.select(F.col("id").alias("_parent")).distinct()
-        row = row.join(parents, row["telemetry_id"] == parents["_parent"], "left")
+        # Rows without a reference need no look-up; a random negative key spreads them over tasks.
+        spread = F.coalesce(F.col("telemetry_id"), -1 - F.abs(F.xxhash64("id")) % 1_000_000)
+        row = row.join(parents, spread == parents["_parent"], "left")
         checks.append(
             F.when(F.col("telemetry_id").isNotNull() & F.col("_parent").isNull(), F.lit("foreign_key:telemetry_id"))
         )
@@ -64,17 +66,13 @@ def validate_rows(df: DataFrame, table: str, parent_ids: DataFrame | None = None
 def telemetry_dedup(telemetry: DataFrame) -> DataFrame:
     """A clean log: one row per reading id, one reading per (unit, cycle) keeping the lowest id.
 
-    ``min_by`` over the whole row per (unit, cycle) is an aggregate, so a unit's many cycles spread
-    over tasks and copies collapse map-side. NaN becomes NULL.
+    The lowest id per (unit, cycle) is a hash aggregate over three columns; whole rows are exchanged
+    once, by id, for picking those ids and dropping copies. NaN becomes NULL.
     """
     cols = TELEMETRY_COLUMNS
-    first = F.min_by(F.struct(*cols), F.col("id"))
-    kept = (
-        telemetry.filter(F.col(CYCLE).isNotNull())
-        .groupBy(UNIT, CYCLE)
-        .agg(first.alias("_r"))
-        .select("_r.*")
-    )
+    with_cycle = telemetry.filter(F.col(CYCLE).isNotNull()).select(*cols)
+    lowest = with_cycle.groupBy(UNIT, CYCLE).agg(F.min("id").alias("id")).select("id")
+    kept = with_cycle.join(lowest, "id", "left_semi").dropDuplicates(["id"])
     return kept.select(*[nan_to_null(c).alias(c) if c in READING_VALUES else F.col(c) for c in cols])
 
 

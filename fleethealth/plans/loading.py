@@ -42,17 +42,20 @@ def incremental_cycle_load(spark: SparkSession, tables_dir: str, dataset: str =
                            log_path: str | None = None) -> DataFrame:
     """Each unit's next ``n`` source cycles past its mark in the telemetry log.
 
-    The loaded rows are appended, with new ids above the log's highest id and the load time, to
-    the log at ``log_path`` (a new log by default).
+    The loaded rows are appended, with new ids and the load time, to the log at ``log_path`` (a new
+    log by default). Marks and ids in use are taken from the stored log and that log together, so
+    loading again continues where the last load ended.
     """
     session.configure(spark)
     source = read_table(spark, tables_dir, "run_history").filter(F.col(DATASET) == F.lit(dataset))
     log = read_table(spark, tables_dir, "telemetry_logs")
-    loaded = HI.ingest_next_cycles(source, log, n)
     out = session.run_folder(spark, "incremental")
+    target = log_path or f"{out}/telemetry_logs"
+    before = LG.read_log(spark, target, "telemetry_logs")
+    log = log if before is None else log.unionByName(before)
+    loaded = HI.ingest_next_cycles(source, log, n)
     loaded.write.mode("errorifexists").parquet(f"{out}/loaded")
     loaded = spark.read.parquet(f"{out}/loaded")
-    target = log_path or f"{out}/telemetry_logs"
     LG.append_log(loaded.drop(DATASET), "telemetry_logs", target, now=_now(), start_id=LG.highest_id(log))
     return loaded
 

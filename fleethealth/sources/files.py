@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleethealth.sources.tables import clean_values
@@ -34,6 +34,11 @@ class IngestResult:
         )
 
 
+def _unescaped(text: Column) -> Column:
+    """Undo percent-escaping; unlike in form data, a plus sign stands for itself."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _read_csv(spark: SparkSession, paths: str | Sequence[str], schema, dataset_pattern: str) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = (
@@ -44,7 +49,10 @@ def _read_csv(spark: SparkSession, paths: str | Sequence[str], schema, dataset_p
         .option("nanValue", "NaN")
         .csv(paths)
     )
-    name = F.regexp_extract(F.col("_metadata.file_path"), dataset_pattern, 1)
+    # File paths are URLs; names of partition folders are escaped once more when they are written.
+    name = _unescaped(F.regexp_extract(F.col("_metadata.file_path"), dataset_pattern, 1))
+    if "=" in dataset_pattern:
+        name = F.coalesce(_unescaped(name), name)
     return df.withColumn(DATASET, F.when(name == "", F.lit(None)).otherwise(name))
 
 

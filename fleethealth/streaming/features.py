@@ -1,14 +1,16 @@
 """Rolling features kept current per unit as readings stream in.
 
 Row-count windows are not available on streams, so each unit keeps a small state with
-``applyInPandasWithState``: its highest processed cycle, the (timestamp, id) of the last reading
-seen, and the sensor values of its last ``size - 1`` non-late readings. A micro-batch hands a
+``applyInPandasWithState``: its highest processed cycle and the sensor values of its last
+``size - 1`` non-late readings. A micro-batch hands a
 unit's new readings to the function in chunks; they are concatenated and sorted by arrival
 order (timestamp, id) before they are applied one by one.
 
 A reading whose cycle is at or below the unit's highest processed cycle is late: it comes out
-flagged, with NULL features, and leaves the state alone. A row that repeats a reading already
-processed (same or earlier (timestamp, id)) is a replayed copy and is skipped.
+flagged, with NULL features, and leaves the state alone. Replayed copies are recognised by their
+id, whatever batch they come in, so a reading that was never seen is never taken for one, even if
+its timestamp is older than others' before it. The ids seen are kept in the state store, spread
+over all tasks.
 """
 
 from __future__ import annotations
@@ -34,8 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("last_cycle", T.IntegerType(), True),
-        T.StructField("last_ts", T.LongType(), True),
-        T.StructField("last_id", T.LongType(), True),
         T.StructField("frame", T.StringType(), True),
     ]
 )
@@ -80,18 +80,15 @@ def make_state_function(sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (unit,) = key
         if state.exists:
-            last_cycle, last_ts, last_id, frame_text = state.get
+            last_cycle, frame_text = state.get
             frame = json.loads(frame_text) if frame_text else []
         else:
-            last_cycle, last_ts, last_id, frame = None, None, None, []
+            last_cycle, frame = None, []
         batch = pd.concat(list(chunks), ignore_index=True)
         batch = batch.sort_values(["ts_us", "id"], kind="mergesort")
         out = []
         for rec in batch.itertuples(index=False):
-            ts, rid = int(rec.ts_us), int(rec.id)
-            if last_ts is not None and (ts, rid) <= (last_ts, last_id):
-                continue
-            last_ts, last_id = ts, rid
+            rid = int(rec.id)
             cycle = getattr(rec, CYCLE)
             if cycle is None or pd.isna(cycle):
                 continue
@@ -106,7 +103,7 @@ def make_state_function(sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL
             out.append(head + [False] + carried + values + _frame_stats(window, len(sensors)))
             frame = window[-lookback:] if lookback > 0 else []
             last_cycle = cycle
-        state.update((last_cycle, last_ts, last_id, json.dumps(frame)))
+        state.update((last_cycle, json.dumps(frame)))
         if out:
             yield pd.DataFrame(out, columns=names)
 
@@ -120,7 +117,7 @@ def stream_rolling_features(readings: DataFrame, sensors: Sequence[str] = MODEL_
         F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
         *[F.nanvl(F.col(s), F.lit(None).cast("double")).alias(s) for s in [*CARRIED, *sensors]],
     )
-    return rows.groupBy(UNIT).applyInPandasWithState(
+    return rows.dropDuplicates(["id"]).groupBy(UNIT).applyInPandasWithState(
         make_state_function(sensors, size),
         output_schema(sensors, size),
         STATE_SCHEMA,

@@ -22,6 +22,8 @@ from fleethealth.streaming.sinks import write_batch
 
 def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str | None = None) -> None:
     spark = features.sparkSession
+    # Read more than once below; without this the state step in Python would run for each use.
+    features = features.persist()
     fresh = features.filter(~F.col("late"))
     bundle = registry.current_bundle(spark, registry_root)
     if bundle is None:
@@ -39,6 +41,7 @@ def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str
         write_batch(alerts, f"{out}/alerts", batch_id)
     finally:
         scored.unpersist()
+        features.unpersist()
 
 
 def stream_score_and_alert(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,
