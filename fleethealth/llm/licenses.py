@@ -34,6 +34,7 @@ TEMPLATES = (
     ("unlicense", "released into the public domain", "This is free and unencumbered software released into the public domain."),
 )
 _WORDS = [folded_words(text.encode()) for _, _, text in TEMPLATES]
+_PHRASE_WORDS = [frozenset(phrase.encode().split()) for _, phrase, _ in TEMPLATES]
 VOCABULARY = frozenset(w for words in _WORDS for w in words)
 
 FOUND = T.StructType(
@@ -69,24 +70,28 @@ def phrase_starts(words: list[bytes], phrase: str) -> list[int]:
 class LicenseIndex:
     """Postings of the templates' words by position, with each word's inverse document frequency.
 
-    A template is looked up by its ``rarest`` distinct words. Each of their places in a document
-    proposes where the notice would begin; a beginning that two of them agree on (one, if the
-    template has no more) is checked for the key phrase.
+    A template is looked up in a document by the ``rarest`` of its words that the document has. Each
+    of their places there proposes where the notice would begin; a beginning that two of them agree on
+    is checked for the key phrase.
     """
 
     def __init__(self, documents: int, containing: dict[bytes, int], rarest: int = 4) -> None:
         self.idf = {w: math.log((documents + 1) / (containing.get(w, 0) + 1)) + 1 for w in VOCABULARY}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for t, words in enumerate(_WORDS):
-            for word in sorted(set(words), key=lambda w: (-self.idf[w], w))[:rarest]:
-                self.postings[word] += [(t, at) for at, w in enumerate(words) if w == word]
+        self.rarest = rarest
+        self.ranked = [sorted(set(words), key=lambda w: (-self.idf[w], w)) for words in _WORDS]
+        self.places = [{w: [at for at, x in enumerate(words) if x == w] for w in words} for words in _WORDS]
 
     def notices(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the notices in a text, each with the largest IDF-weighted share of a template that is there."""
-        known = self.postings.keys() & set(words)
-        if len(known) < 2:
+        known = VOCABULARY.intersection(words)
+        postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for t, phrase in enumerate(_PHRASE_WORDS):
+            if phrase <= known:
+                for word in [w for w in self.ranked[t] if w in known][: self.rarest]:
+                    postings[word] += [(t, at) for at in self.places[t][word]]
+        if not postings:
             return {}
-        votes = Counter((t, at - place) for at, w in enumerate(words) if w in known for t, place in self.postings[w])
+        votes = Counter((t, at - place) for at, w in enumerate(words) if w in postings for t, place in postings[w])
         found: dict[str, float] = {}
         for (t, start), n in votes.items():
             if n < 2:
