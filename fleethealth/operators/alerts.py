@@ -107,3 +107,24 @@ def alert_resolution_times(alerts: DataFrame, resolutions: DataFrame) -> DataFra
     )
     median = lower_quantile(timed, "hours", ["severity"], 0.5, out="median_hours")
     return summary.join(median, "severity", "left").select("severity", "resolved_alerts", "mean_hours", "median_hours")
+
+
+def alert_incidents(alerts: DataFrame, resolutions: DataFrame, gap_hours: float = 24) -> DataFrame:
+    """Each unit's alerts folded into incidents: an alert within ``gap_hours`` of the last one joins it.
+
+    Session windows are merged in every task before the exchange, so a unit that raises a large share
+    of all alerts sends its incidents, not its alerts.
+    """
+    resolved = resolutions.select(F.col("alert_id").alias("id")).distinct().withColumn("_done", F.lit(True))
+    still_open = ~F.col("resolved") & F.col("_done").isNull()
+    # A window lasts as long as the gap, and one that starts where another ends is merged with it.
+    incident = F.session_window("timestamp", f"{round(gap_hours * 3_600_000_000)} microseconds")
+    return (
+        alerts.select("id", "timestamp", UNIT, "severity", "resolved").join(resolved, "id", "left")
+        .groupBy(UNIT, incident.alias("_incident"))
+        .agg(
+            F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("alerts"),
+            F.count_if(normalise_severity("severity") == "CRITICAL").alias("critical_alerts"), F.count_if(still_open).alias("open_alerts"),
+        )
+        .drop("_incident")
+    )

@@ -99,3 +99,20 @@ def feature_matrix(
 
 
 __all__ = ["select_features", "rolling_features", "feature_matrix"]
+
+
+def completed_later(readings: DataFrame, size: int = ROLL_SIZE) -> DataFrame:
+    """Readings whose rolling frame was incomplete when they were logged.
+
+    A member of the frame is missing if it was logged after the reading itself. Returns the reading's
+    keys, how many were missing and when the last of them came.
+    """
+    logged = F.struct("timestamp", "id")
+    framed = trailing_frames(
+        readings.filter(F.col(CYCLE).isNotNull()).select(UNIT, CYCLE, "id", "timestamp"), [UNIT], CYCLE, "id",
+        {"_frame": lambda w: F.collect_list(logged).over(w)}, size, keep=["timestamp"], dedup=True,
+    )
+    missing = F.size(F.filter("_frame", lambda m: m > logged))
+    return framed.select("id", UNIT, CYCLE, missing.alias("missing_readings"), F.array_max("_frame")["timestamp"].alias("complete_at")).filter(
+        F.col("missing_readings") > 0
+    )

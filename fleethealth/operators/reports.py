@@ -201,3 +201,29 @@ def daily_fleet_kpi_history(
         (F.col("units") - F.col("critical_units")).cast("double") / F.col("units").cast("double") * 100.0
     )
     return running.select("day", "units", "critical_units", hi.alias("health_index"), "open_alerts")
+
+
+def model_version_comparison(predictions: DataFrame) -> DataFrame:
+    """Pairs of model versions over the readings both scored, each with its newest prediction.
+
+    Both sides of the self-join are the same exchange by reading, and a reading meets only the few
+    versions that scored it.
+    """
+    newest = (
+        predictions.filter(F.col("telemetry_id").isNotNull())
+        .groupBy("telemetry_id", "model_version")
+        .agg(F.max_by(F.struct("failure_probability", "predicted_label"), F.struct("timestamp", "id")).alias("p"))
+    )
+    a = newest.select("telemetry_id", F.col("model_version").alias("version_a"), F.col("p").alias("a"))
+    b = newest.select("telemetry_id", F.col("model_version").alias("version_b"), F.col("p").alias("b"))
+    pa, pb = F.col("a.failure_probability"), F.col("b.failure_probability")
+    return (
+        a.join(b, "telemetry_id").filter(F.col("version_a") < F.col("version_b"))
+        .groupBy("version_a", "version_b")
+        .agg(
+            F.count(F.lit(1)).alias("readings"), F.avg(pa).alias("mean_a"), F.avg(pb).alias("mean_b"),
+            F.avg(F.abs(pa - pb)).alias("mean_absolute_difference"),
+            F.count_if(F.col("a.predicted_label") != F.col("b.predicted_label")).alias("label_changes"),
+            F.count_if(risk_status(pa) != risk_status(pb)).alias("level_changes"),
+        )
+    )

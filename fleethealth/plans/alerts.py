@@ -94,3 +94,19 @@ WITH f AS (SELECT alert_id, min(resolved_at) AS resolved_at FROM alert_resolutio
 SELECT a.id, a.timestamp, a.unit_number, a.severity, a.message, (a.resolved OR f.alert_id IS NOT NULL) AS resolved, f.resolved_at
 FROM alerts a LEFT JOIN f ON f.alert_id = a.id
 """
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's repeated alerts folded into incidents, a day without alerts apart."""
+    return A.alert_incidents(_alerts(spark, tables_dir), read_table(spark, tables_dir, "alert_resolutions"))
+
+
+ALERT_INCIDENTS_SQL = """
+WITH s AS (SELECT *, coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 24 HOUR, true) AS starts
+           FROM alerts WINDOW w AS (PARTITION BY unit_number ORDER BY timestamp, id)),
+g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY unit_number ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING) AS n FROM s)
+SELECT unit_number, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS alerts,
+  count(*) FILTER (WHERE upper(trim(severity)) = 'CRITICAL') AS critical_alerts,
+  count(*) FILTER (WHERE NOT resolved AND id NOT IN (SELECT alert_id FROM alert_resolutions)) AS open_alerts
+FROM g GROUP BY unit_number, n
+"""

@@ -167,3 +167,20 @@ s AS (SELECT p.model_version, CAST(p.timestamp AS DATE) AS day, f.* FROM predict
     f"avg({c}) AS mean, stddev_pop({c}) AS std FROM s GROUP BY model_version, day"
     for i, c in enumerate(MODEL_FEATURES, start=1)
 )
+
+
+def model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair of model versions compared on the readings that both have scored."""
+    session.configure(spark)
+    return R.model_version_comparison(read_table(spark, tables_dir, "prediction_logs"))
+
+
+MODEL_VERSION_COMPARISON_SQL = """
+WITH n AS (SELECT *, CASE WHEN failure_probability >= 0.7 THEN 2 WHEN failure_probability >= 0.35 THEN 1 ELSE 0 END AS level
+           FROM prediction_logs WHERE telemetry_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY telemetry_id, model_version ORDER BY timestamp DESC, id DESC) = 1)
+SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS readings, avg(a.failure_probability) AS mean_a,
+  avg(b.failure_probability) AS mean_b, avg(abs(a.failure_probability - b.failure_probability)) AS mean_absolute_difference,
+  count(*) FILTER (WHERE a.predicted_label <> b.predicted_label) AS label_changes, count(*) FILTER (WHERE a.level <> b.level) AS level_changes
+FROM n a JOIN n b ON a.telemetry_id = b.telemetry_id AND a.model_version < b.model_version GROUP BY ALL
+"""

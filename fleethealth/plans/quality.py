@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleethealth import session
 from fleethealth.operators import quality as Q
+from fleethealth.operators.anomalies import sensor_anomalies as sensor_anomalies_of
 from fleethealth.sources import feed as FD
 from fleethealth.sources.tables import read_table
 
@@ -160,3 +161,26 @@ STUCK_SENSOR_REPORT_SQL = " UNION ALL ".join(
     for s in ("sensor_2", "sensor_3", "sensor_4", "sensor_7", "sensor_8", "sensor_11", "sensor_12",
               "sensor_13", "sensor_15", "sensor_17", "sensor_20", "sensor_21")
 )
+
+
+def sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor values unlike those of healthy machines under the same conditions, written as a log of their own."""
+    found = sensor_anomalies_of(_t(spark, tables_dir, "telemetry_logs"), read_table(spark, tables_dir, "run_history"))
+    out = session.run_folder(spark, "sensor_anomalies")
+    found.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+_SENSORS_SQL = ", ".join(f"sensor_{i}" for i in range(1, 22))
+SENSOR_ANOMALIES_SQL = f"""
+WITH h AS (SELECT *, max(time_in_cycles) OVER (PARTITION BY dataset, unit_number) - time_in_cycles AS rul FROM run_history),
+hl AS (UNPIVOT (SELECT round(op_setting_1) AS p, round(op_setting_3) AS q, {_SENSORS_SQL} FROM h WHERE rul > 30 AND isfinite(op_setting_1) AND isfinite(op_setting_3))
+       ON {_SENSORS_SQL} INTO NAME sensor VALUE v),
+b AS (SELECT p, q, sensor, avg(v) AS mean, stddev_pop(v) AS std, min(v) AS low, max(v) AS high FROM hl WHERE isfinite(v) GROUP BY ALL),
+t AS (UNPIVOT (SELECT DISTINCT id, unit_number, time_in_cycles, round(op_setting_1) AS p, round(op_setting_3) AS q, {_SENSORS_SQL}
+               FROM telemetry_logs WHERE isfinite(op_setting_1) AND isfinite(op_setting_3)) ON {_SENSORS_SQL} INTO NAME sensor VALUE v)
+SELECT id, unit_number, time_in_cycles, CAST(replace(sensor, 'sensor_', '') AS INTEGER) AS sensor, v AS value,
+  CASE WHEN low < high THEN mean ELSE low END AS expected, CASE WHEN low < high THEN (v - mean) / std END AS deviations
+FROM t JOIN b USING (p, q, sensor)
+WHERE isfinite(v) AND CASE WHEN low < high THEN abs(v - mean) > 3 * std ELSE v <> low END
+"""

@@ -18,6 +18,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Merge session windows before the shuffle, so a hot key sends sessions instead of rows.
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
     # Broadcast a join side only after adaptive execution has measured it, never on an estimate:
     # per-unit and per-bucket tables grow with the fleet, and a wrong guess would ship a large
     # table to every executor. Explicit broadcast hints stay for inputs of fixed size.

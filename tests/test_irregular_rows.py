@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleethealth.functions import normalise_severity
 from fleethealth.modeling import training as TR
-from fleethealth.operators.alerts import list_alerts
+from fleethealth.operators.alerts import alert_incidents, list_alerts
 from fleethealth.operators.drift import feature_moments
 from fleethealth.operators.evaluation import correlation_with
 from fleethealth.operators.prepare import fit_standard_scaler
@@ -118,6 +118,15 @@ def test_alerts_far_in_the_future_are_ranked_in_the_jvm(spark):
     assert [(r["rank"], r["id"]) for r in ranked.orderBy("rank").select("rank", "id").collect()] == [(k + 1, k) for k in range(50)]
 
 
+def test_alerts_exactly_a_day_apart_are_one_incident(spark):
+    micro = dt.timedelta(microseconds=1)
+    times = [NOW, NOW + dt.timedelta(days=1), NOW + dt.timedelta(days=2) + micro]
+    rows = [(k, t, 1, "WARNING", "made up", False) for k, t in enumerate(times)]
+    none = spark.createDataFrame([], "alert_id long")
+    got = sorted((r.started_at, r.alerts) for r in alert_incidents(spark.createDataFrame(rows, ALERT_SCHEMA).repartition(3), none).collect())
+    assert got == [(times[0], 2), (times[2], 1)]
+
+
 def test_model_jobs_report_on_all_their_rows(spark, sf0001):
     history = read_table(spark, sf0001, "run_history")
     for job in (models.train_random_forest, models.train_boosted_trees):
