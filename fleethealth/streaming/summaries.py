@@ -39,7 +39,7 @@ def _history(spark: SparkSession, out: str, name: str, schema, upto: int) -> Dat
     return df.filter(F.col(BATCH_COLUMN) <= F.lit(upto)).select(*schema.fieldNames())
 
 
-def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
     snaps = read_batches(spark, f"{out}/summary")
     if snaps is None:
         return None
@@ -53,7 +53,7 @@ def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFram
 def _refresh(spark: SparkSession, out: str, batch_id: int, touched: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> None:
     touched = touched.select(UNIT).distinct()
     fresh = recompute(touched)
-    prev = _previous_snapshot(spark, out, batch_id)
+    prev = previous_snapshot(spark, out, batch_id)
     snapshot = fresh if prev is None else prev.join(touched, UNIT, "left_anti").unionByName(fresh)
     write_batch(snapshot, f"{out}/summary", batch_id)
 

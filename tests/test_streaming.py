@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleethealth.operators.health import machine_health_summary
 from fleethealth.schemas import MODEL_SENSORS, TELEMETRY_SCHEMA
 from fleethealth.streaming import features as SF
+from fleethealth.streaming import gaps as SG
 from fleethealth.streaming import scoring as SS
 from fleethealth.streaming import summaries as SM
 from fleethealth.streaming.sinks import file_stream
@@ -228,3 +229,13 @@ def test_ingest_logs_each_message_once_at_its_first_delivery(spark, scratch):
         assert got[m].id == 1000 + m
     rejected = spark.read.parquet(quarantine).collect()
     assert [(r.message_id, r.reason) for r in rejected] == [(4, "malformed")]
+
+
+def test_reporting_gaps_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    hours = [0, 6, 12.5, 13, 30, 31]  # made-up reports of unit 1; unit 2 falls silent after its only one
+    rows = [(T0 + dt.timedelta(hours=h), 1) for h in hours] + [(T0 + dt.timedelta(hours=20), 2)]
+    for name, batches in {"in order": [rows], "mixed": [rows[3::2], rows[:1], [*rows[1:3], rows[4], rows[6], rows[0]]]}.items():
+        for k, batch in enumerate(batches):
+            SG.reporting_batch(spark.createDataFrame(batch, "timestamp timestamp_ntz, unit_number int"), k, f"{scratch}/{name}")
+        got = sorted((r.unit_number, (r.silent_from - T0).total_seconds() / 3600, r.silent_until is None, r.hours) for r in SG.reporting_gaps(spark, f"{scratch}/{name}").collect())
+        assert got == [(1, 6, False, 6.5), (1, 13, False, 17), (2, 20, True, 11)]
