@@ -70,13 +70,30 @@ def counterfactuals(features: list[set[str]]) -> list[tuple[set[str], set[str]]]
     return swaps
 
 
+def best_cut(logits: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> float:
+    """The log-odds that tell toxic from other texts with the least error, each text counting its ``share``.
+
+    Where many do equally well, it lies in the widest gap between texts, a third of the way up: most
+    toxic texts have several insults, and one with a single insult stands lower than they do.
+    """
+    order = np.argsort(logits, kind="stable")
+    z, wrong = logits[order], np.where(toxic[order] == 1, share[order], -share[order])
+    error = np.round(np.cumsum(wrong)[:-1], 9)
+    gaps = np.diff(z)
+    best = np.flatnonzero((gaps > 0) & (error == error[gaps > 0].min())) if (gaps > 0).any() else []
+    if not len(best):
+        return 0.0
+    k = best[np.argmax(gaps[best])]
+    return float((2 * z[k] + z[k + 1]) / 3)
+
+
 def fit(features: list[set[str]], toxic: list[int], evidence: dict[str, float], swap_penalty: float = 10.0, ridge: float = 0.005, steps: int = 500) -> ToxicityModel:
     """Fit the model to labelled texts given by their features among those of ``evidence``.
 
     The loss is the log loss, with toxic and other texts counting half each, plus ``ridge`` times the squared weights, each
     divided by the feature's evidence, plus ``swap_penalty``
     times the mean squared change of a text's log-odds when the group it mentions is swapped for
-    another. Without labelled texts the model has no weights and a low score for every text.
+    another. The bias is then set so that a score of 0.5 separates the texts best. Without labelled texts the model has no weights and a low score for every text.
     """
     y = np.array(toxic, float)
     bias = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 1.5)))
@@ -113,6 +130,7 @@ def fit(features: list[set[str]], toxic: list[int], evidence: dict[str, float],
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
+    b -= best_cut(times(texts, w, len(y)) + b, y, share)
     return ToxicityModel({f: float(w[j]) for f, j in at.items() if abs(w[j]) > 1e-6}, float(b))
 
 
