@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -58,6 +58,19 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found).groupBy("id", "copy", "pos").agg(F.max("lines").alias("lines"))
 
 
+def merged(runs: Column) -> Column:
+    """A document's overlapping runs (``pos``, ``lines``) as one run each, in order."""
+
+    def add(so_far: Column, run: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        end = last["pos"] + last["lines"]
+        longer = F.struct(last["pos"].alias("pos"), (F.greatest(end, run["pos"] + run["lines"]) - last["pos"]).alias("lines"))
+        overlaps = F.coalesce(run["pos"] < end, F.lit(False))
+        return F.when(overlaps, F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer))).otherwise(F.concat(so_far, F.array(run)))
+
+    return F.aggregate(F.array_sort(runs), F.array().cast("array<struct<pos:int,lines:int>>"), add)
+
+
 def delete_runs(data: bytes, runs: list[tuple[int, int]], min_words: int) -> dict:
     """Delete runs of lines, given by first line and length, where they have ``min_words`` words.
 
@@ -99,7 +112,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
             )
 
     rows = identified(docs)
-    runs = repeated_lines(rows).groupBy("id", "copy").agg(F.collect_list(F.struct("pos", "lines")).alias("runs"))
+    runs = repeated_lines(rows).groupBy("id", "copy").agg(merged(F.collect_list(F.struct("pos", "lines"))).alias("runs"))
     runs = written(runs.withColumnsRenamed({"id": "of", "copy": "of_copy"}), "line_runs")
     marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
     done = marked.select("document", cleaned(utf8(F.col("text")), "runs").alias("cleaned"))

@@ -18,6 +18,8 @@ def prepare(spark: SparkSession) -> None:
     """Apply the session settings that the jobs rely on."""
     session.configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    # Executors hold texts as well, so less memory goes to tables that joins keep in full.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "4MB")
     # Small tables between rounds become a few files of the advised size, not one for every core.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
 
