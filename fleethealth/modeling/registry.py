@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleethealth.session import work_root
+from fleethealth.sources.logs import path_exists
 
 CARD_SCHEMA = T.StructType(
     [
@@ -52,13 +53,13 @@ def bundle_path(root: str, version: str) -> str:
 def save_bundle(spark: SparkSession, root: str, version: str, model: str, pipeline: PipelineModel,
                 features: list[str], metrics: dict[str, float], params: dict[str, str]) -> str:
     path = bundle_path(root, version)
-    pipeline.write().overwrite().save(f"{path}/pipeline")
+    pipeline.write().save(f"{path}/pipeline")
     card = spark.createDataFrame(
         [(version, model, list(features), {k: float(v) for k, v in metrics.items() if v is not None},
           {k: str(v) for k, v in params.items()})],
         CARD_SCHEMA,
     )
-    card.coalesce(1).write.mode("overwrite").json(f"{path}/card")
+    card.coalesce(1).write.json(f"{path}/card")
     return path
 
 
@@ -73,17 +74,10 @@ def append_runs(spark: SparkSession, root: str, runs: DataFrame) -> None:
     runs.coalesce(1).write.mode("append").parquet(f"{root}/runs")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def current_bundle(spark: SparkSession, root: str | None = None) -> tuple[str, PipelineModel, list[str]] | None:
     """The published (version, pipeline, feature order), or None when no model was published."""
     root = registry_root(spark, root)
-    if not _exists(spark, f"{root}/current"):
+    if not path_exists(spark, f"{root}/current"):
         return None
     latest = (
         spark.read.schema(POINTER_SCHEMA).parquet(f"{root}/current")

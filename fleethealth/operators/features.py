@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleethealth.functions import nan_to_null
@@ -98,9 +98,6 @@ def feature_matrix(
     return framed.select(*lead, *keys, *base, *rolling, *tail)
 
 
-__all__ = ["select_features", "rolling_features", "feature_matrix"]
-
-
 def completed_later(readings: DataFrame, size: int = ROLL_SIZE) -> DataFrame:
     """Readings whose rolling frame was incomplete when they were logged.
 
@@ -116,3 +113,16 @@ def completed_later(readings: DataFrame, size: int = ROLL_SIZE) -> DataFrame:
     return framed.select("id", UNIT, CYCLE, missing.alias("missing_readings"), F.array_max("_frame")["timestamp"].alias("complete_at")).filter(
         F.col("missing_readings") > 0
     )
+
+
+def reached_by(new: DataFrame, earlier: DataFrame, size: int = ROLL_SIZE) -> DataFrame:
+    """The readings of ``earlier`` that the rolling frames of ``new`` readings can reach.
+
+    These are, per unit, all from the lowest new cycle on and the ``size - 1`` before it, so features
+    of a day's readings don't take a pass over the whole log.
+    """
+    first = new.groupBy(UNIT).agg(F.min(CYCLE).alias("_first")).filter(F.col("_first").isNotNull())
+    rows = earlier.filter(F.col(CYCLE).isNotNull()).join(first, UNIT)
+    newest = Window.partitionBy(UNIT).orderBy(F.col(CYCLE).desc(), F.col("id").desc())
+    before = rows.filter(F.col(CYCLE) < F.col("_first")).withColumn("_rank", F.dense_rank().over(newest)).filter(F.col("_rank") < size)
+    return rows.filter(F.col(CYCLE) >= F.col("_first")).unionByName(before.drop("_rank")).select(*earlier.columns)

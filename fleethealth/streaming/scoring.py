@@ -2,8 +2,8 @@
 
 The published model is looked up at the start of every micro-batch, so a retrained model is
 picked up between batches without restarting the stream. Late readings are not scored. Each
-batch writes its predictions and alerts to its own folder with overwrite, so a replayed batch
-leaves exactly one copy. Prediction and alert ids are the reading id: one prediction per reading.
+batch writes its predictions and alerts to a folder of its own, once, so a replayed batch leaves
+exactly one copy. Prediction and alert ids are the reading id: one prediction per reading.
 """
 
 from __future__ import annotations

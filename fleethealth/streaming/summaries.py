@@ -2,7 +2,7 @@
 
 The logs arrive as separate streams, unioned into one query so a single ``foreachBatch`` sees
 every change in order. Each micro-batch appends its rows to per-log history folders (one folder
-per batch, overwritten on replay), then recomputes the summary only for the units the batch
+per batch, written once), then recomputes the summary only for the units the batch
 touched, with the same batch operators used elsewhere, and writes a new snapshot: the previous
 snapshot without those units plus their new rows. The latest snapshot is the current summary, and
 a restart resumes from the checkpoint and the snapshot of the last completed batch.

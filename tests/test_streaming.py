@@ -218,7 +218,7 @@ def test_ingest_logs_each_message_once_at_its_first_delivery(spark, scratch):
     ]
     for bid, rows in enumerate(batches):
         SI.ingest_batch(_feed_batch(spark, rows), bid, log, quarantine, id_offset=1000)
-    # a replayed batch overwrites its own output
+    # a replayed batch leaves its output as it is
     SI.ingest_batch(_feed_batch(spark, batches[1]), 1, log, quarantine, id_offset=1000)
 
     got = {r.message_id: r for r in SI.ingested_log(spark, log).collect()}
