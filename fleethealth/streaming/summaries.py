@@ -1,23 +1,24 @@
 """Per-unit summaries kept current as several logs stream in.
 
 The logs arrive as separate streams, unioned into one query so a single ``foreachBatch`` sees
-every change in order. Each micro-batch appends its rows to per-log history folders (one folder
-per batch, written once), then recomputes the summary only for the units the batch
-touched, with the same batch operators used elsewhere, and writes a new snapshot: the previous
-snapshot without those units plus their new rows. The latest snapshot is the current summary, and
-a restart resumes from the checkpoint and the snapshot of the last completed batch.
+every change in order. What is kept per unit are totals that merge: sums, counts and maxima. A
+micro-batch works out what its own rows add to them and writes a new snapshot of the totals and of
+the summary they give. It looks into earlier rows only for those that its own refer to, such as the
+reading behind a late prediction: these are found by id, in a few narrow columns and in the row
+groups whose id range overlaps the batch's. Every batch writes its folders once, so a replay or a
+restart from the checkpoint changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from fleethealth.operators.health import machine_health_summary, open_alert_counts
-from fleethealth.schemas import ALERT_SCHEMA, PREDICTION_SCHEMA, RESOLUTION_SCHEMA, TELEMETRY_SCHEMA, UNIT
+from fleethealth.schemas import ALERT_SCHEMA, CYCLE, PREDICTION_SCHEMA, RESOLUTION_SCHEMA, TELEMETRY_SCHEMA, UNIT
 from fleethealth.streaming.sinks import BATCH_COLUMN, file_stream, read_batches, write_batch
 
 SOURCE = "_source"
@@ -32,15 +33,15 @@ def _envelope(streams: dict[str, DataFrame]) -> DataFrame:
     return merged
 
 
-def _history(spark: SparkSession, out: str, name: str, schema, upto: int) -> DataFrame:
-    df = read_batches(spark, f"{out}/history/{name}", schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.filter(F.col(BATCH_COLUMN) <= F.lit(upto)).select(*schema.fieldNames())
+def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows that earlier batches logged under ``path`` whose ``key`` is among the ids ``wanted``."""
+    rows = read_batches(spark, path, schema, before=batch_id)
+    lowest, highest = wanted.agg(F.min("id"), F.max("id")).first()
+    return rows.filter(F.col(key).between(F.lit(lowest), F.lit(highest))).join(wanted.select(F.col("id").alias(key)).distinct(), key, "left_semi")
 
 
-def previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    snaps = read_batches(spark, f"{out}/summary")
+def previous_snapshot(spark: SparkSession, out: str, batch_id: int, name: str = "summary") -> DataFrame | None:
+    snaps = read_batches(spark, f"{out}/{name}")
     if snaps is None:
         return None
     earlier = snaps.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
@@ -50,12 +51,13 @@ def previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame
     return earlier.filter(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
 
 
-def _refresh(spark: SparkSession, out: str, batch_id: int, touched: DataFrame, recompute: Callable[[DataFrame], DataFrame]) -> None:
-    touched = touched.select(UNIT).distinct()
-    fresh = recompute(touched)
-    prev = previous_snapshot(spark, out, batch_id)
-    snapshot = fresh if prev is None else prev.join(touched, UNIT, "left_anti").unionByName(fresh)
-    write_batch(snapshot, f"{out}/summary", batch_id)
+def _add_to_totals(spark: SparkSession, out: str, batch_id: int, added: list[DataFrame], sums: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
+    """Merge what a batch adds per unit into the last totals; write and return the new ones."""
+    earlier = previous_snapshot(spark, out, batch_id, "totals")
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added if earlier is None else [earlier, *added])
+    totals = parts.groupBy(UNIT).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima])
+    write_batch(totals, f"{out}/totals", batch_id)
+    return read_batches(spark, f"{out}/totals").filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -67,32 +69,57 @@ def current_summary(spark: SparkSession, out: str) -> DataFrame:
 HEALTH_SOURCES = {"telemetry_logs": TELEMETRY_SCHEMA, "prediction_logs": PREDICTION_SCHEMA, "alerts": ALERT_SCHEMA}
 
 
+def _linked_predictions(predictions: DataFrame, suffix: str) -> DataFrame:
+    """Per reading id, how many predictions were made from it and the sum of their probabilities."""
+    return predictions.groupBy(F.col("telemetry_id").alias("id")).agg(F.count("*").alias(f"n_{suffix}"), F.sum("failure_probability").alias(f"p_{suffix}"))
+
+
+def _reading_totals(readings: DataFrame, predictions: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """What a batch adds to the unit totals that go through readings: linked predictions and joined rows.
+
+    A reading that is new brings all predictions made from it so far; one known before, only the batch's.
+    """
+    spark = readings.sparkSession
+    linked = predictions.filter(F.col("telemetry_id").isNotNull())
+    own = readings.select("id", UNIT).dropDuplicates(["id"])
+    wanted = own.select("id").unionByName(linked.select(F.col("telemetry_id").alias("id")))
+    known = _earlier(spark, f"{out}/history/telemetry_logs", TELEMETRY_SCHEMA, batch_id, "id", wanted).select("id", UNIT).dropDuplicates(["id"])
+    before = _earlier(spark, f"{out}/history/prediction_logs", PREDICTION_SCHEMA, batch_id, "telemetry_id", wanted)
+    rows = (
+        known.withColumn("known", F.lit(True)).unionByName(own.join(known, "id", "left_anti").withColumn("known", F.lit(False)))
+        .join(_linked_predictions(linked, "now"), "id", "left").join(_linked_predictions(before, "before"), "id", "left")
+        .fillna(0, ["n_now", "p_now", "n_before", "p_before"])
+    )
+    both = F.greatest(F.lit(1), F.col("n_now") + F.col("n_before"))
+    return rows.groupBy(UNIT).agg(
+        F.count_if(~F.col("known")).alias("readings"),
+        F.sum(F.col("n_now") + F.when(F.col("known"), 0).otherwise(F.col("n_before"))).alias("predictions"),
+        F.sum(F.col("p_now") + F.when(F.col("known"), 0.0).otherwise(F.col("p_before"))).alias("probability"),
+        F.sum(both - F.when(F.col("known"), F.greatest(F.lit(1), F.col("n_before"))).otherwise(0)).alias("joined_rows"),
+    )
+
+
 def health_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        for name, schema in HEALTH_SOURCES.items():
-            rows = batch.filter(F.col(SOURCE) == name).select(*schema.fieldNames())
-            write_batch(rows, f"{out}/history/{name}", batch_id)
-        t = _history(spark, out, "telemetry_logs", TELEMETRY_SCHEMA, batch_id)
-        p = _history(spark, out, "prediction_logs", PREDICTION_SCHEMA, batch_id)
-        a = _history(spark, out, "alerts", ALERT_SCHEMA, batch_id)
-        new_preds = batch.filter(F.col(SOURCE) == "prediction_logs")
-        linked_units = t.join(
-            new_preds.select(F.col("telemetry_id").alias("id")).filter(F.col("id").isNotNull()), "id", "left_semi"
-        ).select(UNIT)
-        touched = batch.select(UNIT).unionByName(linked_units)
-
-        def recompute(units: DataFrame) -> DataFrame:
-            tt = t.join(units, UNIT, "left_semi")
-            # predictions of the touched units, and any prediction made from their readings
-            pp = p.join(units, UNIT, "left_semi").unionByName(
-                p.join(tt.select(F.col("id").alias("telemetry_id")).distinct(), "telemetry_id", "left_semi")
-            ).dropDuplicates(["id"])
-            aa = a.join(units, UNIT, "left_semi")
-            return machine_health_summary(tt, pp, aa)
-
-        _refresh(spark, out, batch_id, touched, recompute)
+        t, p, a = (batch.filter(F.col(SOURCE) == name).select(*schema.fieldNames()) for name, schema in HEALTH_SOURCES.items())
+        write_batch(t.select("id", UNIT).sortWithinPartitions("id"), f"{out}/history/telemetry_logs", batch_id)
+        write_batch(p.select("telemetry_id", "failure_probability").sortWithinPartitions("telemetry_id"), f"{out}/history/prediction_logs", batch_id)
+        added = [
+            _reading_totals(t, p, batch_id, out),
+            t.groupBy(UNIT).agg(F.max(CYCLE).alias("total_cycles")),
+            p.groupBy(UNIT).agg(F.max(F.struct("timestamp", "id", "failure_probability")).alias("newest")),
+            a.groupBy(UNIT).agg(F.count_if(~F.col("resolved")).alias("open_alerts_count")),
+        ]
+        sums = ["readings", "predictions", "probability", "joined_rows", "open_alerts_count"]
+        totals = _add_to_totals(spark, out, batch_id, added, sums, ("total_cycles", "newest"))
+        summary = totals.filter("readings > 0").select(
+            UNIT, "total_cycles", F.try_divide("probability", "predictions").alias("avg_failure_probability"),
+            F.col("newest.failure_probability").alias("current_failure_probability"), "open_alerts_count",
+            (F.col("open_alerts_count") * F.col("joined_rows")).alias("open_alerts_joined_rows"),
+        )
+        write_batch(summary, f"{out}/summary", batch_id)
     finally:
         batch.unpersist()
 
@@ -112,28 +139,26 @@ ALERT_SOURCES = {"alerts": ALERT_SCHEMA, "alert_resolutions": RESOLUTION_SCHEMA}
 
 
 def alert_count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Count the batch's alerts, and close earlier ones that its actions are the first to resolve."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        for name, schema in ALERT_SOURCES.items():
-            rows = batch.filter(F.col(SOURCE) == name).select(*schema.fieldNames())
-            write_batch(rows, f"{out}/history/{name}", batch_id)
-        a = _history(spark, out, "alerts", ALERT_SCHEMA, batch_id)
-        r = _history(spark, out, "alert_resolutions", RESOLUTION_SCHEMA, batch_id)
-        new_res = batch.filter(F.col(SOURCE) == "alert_resolutions").select(F.col("alert_id").alias("id"))
-        touched = batch.filter(F.col(SOURCE) == "alerts").select(UNIT).unionByName(
-            a.join(new_res, "id", "left_semi").select(UNIT)
-        )
-
-        def recompute(units: DataFrame) -> DataFrame:
-            aa = a.join(units, UNIT, "left_semi")
-            resolved_ids = r.select(F.col("alert_id").alias("id")).distinct()
-            flagged = aa.join(resolved_ids.withColumn("_res", F.lit(True)), "id", "left").withColumn(
-                "resolved", F.col("resolved") | F.coalesce(F.col("_res"), F.lit(False))
-            )
-            return open_alert_counts(flagged)
-
-        _refresh(spark, out, batch_id, touched, recompute)
+        a, r = (batch.filter(F.col(SOURCE) == name).select(*schema.fieldNames()) for name, schema in ALERT_SOURCES.items())
+        write_batch(a.select("id", UNIT, "resolved").sortWithinPartitions("id"), f"{out}/history/alerts", batch_id)
+        write_batch(r.select("alert_id").sortWithinPartitions("alert_id"), f"{out}/history/alert_resolutions", batch_id)
+        actions = r.select(F.col("alert_id").alias("id")).distinct()
+        wanted = a.select("id").unionByName(actions)
+        done = _earlier(spark, f"{out}/history/alert_resolutions", RESOLUTION_SCHEMA, batch_id, "alert_id", wanted).select(F.col("alert_id").alias("id"))
+        known = _earlier(spark, f"{out}/history/alerts", ALERT_SCHEMA, batch_id, "id", actions)
+        closed = known.filter(~F.col("resolved")).join(done, "id", "left_anti")
+        still_open = a.filter(~F.col("resolved")).join(done.unionByName(actions), "id", "left_anti")
+        added = [
+            a.groupBy(UNIT).agg(F.count("*").alias("total_alerts")),
+            still_open.groupBy(UNIT).agg(F.count("*").alias("open_alerts")),
+            closed.groupBy(UNIT).agg((-F.count("*")).alias("open_alerts")),
+        ]
+        totals = _add_to_totals(spark, out, batch_id, added, ["open_alerts", "total_alerts"])
+        write_batch(totals, f"{out}/summary", batch_id)
     finally:
         batch.unpersist()
 

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleethealth.operators.health import machine_health_summary
+from fleethealth.operators.alerts import resolve_alerts
+from fleethealth.operators.health import machine_health_summary, open_alert_counts
 from fleethealth.schemas import MODEL_SENSORS, TELEMETRY_SCHEMA
 from fleethealth.streaming import features as SF
 from fleethealth.streaming import gaps as SG
@@ -151,17 +152,26 @@ def test_score_batch_replay_is_idempotent(spark, scratch):
     assert preds.filter(F.col("model_version") != "fallback").count() == 0
 
 
-def test_stream_health_equals_batch(spark, sf0001, scratch):
+def _streamed(spark, job, tables, scratch):
+    """The last summary of ``job`` over tables whose rows come in mixed order, in three files each."""
     sources = {}
-    for name in ("telemetry_logs", "prediction_logs", "alerts"):
-        df = read_table(spark, sf0001, name)
-        path = f"{scratch}/src/{name}"
-        df.orderBy("timestamp").repartition(3).write.parquet(path)
-        sources[name] = path
-    q = SM.stream_machine_health(spark, sources, f"{scratch}/sink", f"{scratch}/cp")
-    q.awaitTermination()
-    got = SM.current_summary(spark, f"{scratch}/sink")
-    expected = machine_health_summary(*[read_table(spark, sf0001, n) for n in ("telemetry_logs", "prediction_logs", "alerts")])
+    for name, df in tables.items():
+        sources[name] = f"{scratch}/src/{name}"
+        df.repartition(3).write.parquet(sources[name])
+    job(spark, sources, f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
+    return SM.current_summary(spark, f"{scratch}/sink")
+
+
+def test_stream_alert_counts_equal_batch(spark, sf0001, scratch):
+    alerts, actions = read_table(spark, sf0001, "alerts"), read_table(spark, sf0001, "alert_resolutions")
+    got = _streamed(spark, SM.stream_open_alert_counts, {"alerts": alerts, "alert_resolutions": actions}, scratch)
+    assert compare(got, open_alert_counts(resolve_alerts(alerts, actions)).toPandas()) == []
+
+
+def test_stream_health_equals_batch(spark, sf0001, scratch):
+    tables = {name: read_table(spark, sf0001, name) for name in ("telemetry_logs", "prediction_logs", "alerts")}
+    got = _streamed(spark, SM.stream_machine_health, tables, scratch)
+    expected = machine_health_summary(*tables.values())
     assert compare(got, expected.toPandas(), tol=1e-9) == []
 
 
