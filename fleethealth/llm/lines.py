@@ -94,14 +94,15 @@ def delete_runs(data: bytes, runs: list[tuple[int, int]], min_words: int) -> dic
     return {"n_lines": len(worded), "n_removed": removed, "text": kept.decode("utf-8", "replace")}
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """Delete later copies of repeated line runs from every document.
+def clean_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+    """Find and delete later copies of repeated line runs in every document.
 
     The first copy, in the document with the smallest id or earliest in one document, stays. Runs
     with fewer than ``min_words`` words are left alone, since short lines repeat by chance. Returns
-    the columns of ``docs`` with ``text`` cleaned, and ``line_counts``, a struct of ``n_lines`` (with a
-    word) and ``n_removed``. A document that is a copy as a whole is left with an empty text; null
-    texts become empty. Null ids come last; rows alike in id and text count as one document.
+    for every row of ``docs`` the row itself as ``document`` and ``cleaned``, a struct of ``n_lines``
+    (lines with a word), ``n_removed`` and the remaining ``text``. A document that is a copy as a whole
+    is left with an empty text; null texts become empty. Null ids come last; rows alike in id and text
+    count as one document. An empty table gives an empty result.
     """
 
     @arrow_udf(T.StructType([T.StructField("n_lines", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())]))
@@ -115,8 +116,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     runs = repeated_lines(rows).groupBy("id", "copy").agg(merged(F.collect_list(F.struct("pos", "lines"))).alias("runs"))
     runs = written(runs.withColumnsRenamed({"id": "of", "copy": "of_copy"}), "line_runs")
     marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
-    done = marked.select("document", cleaned(utf8(F.col("text")), "runs").alias("cleaned"))
-    return done.select(
-        *[(F.col("cleaned.text") if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns],
-        F.struct("cleaned.n_lines", "cleaned.n_removed").alias("line_counts"),
-    )
+    return marked.select("document", cleaned(utf8(F.col("text")), "runs").alias("cleaned"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+    """Documents without later copies of repeated line runs; all columns but ``text`` are returned as they came."""
+    return clean_lines(docs, min_words).select(*[F.col("cleaned.text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

@@ -80,8 +80,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that stand earlier in the corpus."""
-    cleaned = lines.remove_repeated_lines(documents(spark, tables_dir))
-    return cleaned.select("doc_id", "line_counts.*", "text")
+    return lines.clean_lines(documents(spark, tables_dir)).select("document.doc_id", "cleaned.*")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 #: Column names that the operators use for themselves, to see that a table may have them too.
-CLASHING = ("id", "copy", "of", "fp", "key", "size", "row", "runs", "document", "data", "taken", "score", "rules", "count")
+CLASHING = ("id", "copy", "of", "fp", "key", "size", "row", "runs", "document", "data", "taken", "score", "rules", "count", "cleaned", "line_counts", "target")
 
 
 @pytest.fixture()

@@ -121,7 +121,9 @@ def test_repeated_line_runs_are_deleted(corpus):
     ]
     docs = corpus(rows)
     got = lines.remove_repeated_lines(docs)
-    assert got.columns == [*docs.columns, "line_counts"]
+    assert got.columns == docs.columns
+    counts = {r.doc_id: (r.n_lines, r.n_removed) for r in lines.clean_lines(docs).select("document.doc_id", "cleaned.*").collect()}
+    assert counts[1] == (7, 0) and counts[2] == (7, 5) and counts[4] == (7, 7) and counts[5] == counts[6] == (0, 0)
     texts = {r.doc_id: r.text for r in got.collect()}
     assert texts == {
         1: rows[0][1], 2: "own line\nend", 3: f"{long_line}\nx", 4: "", 5: "", 6: "", 7: "\n\n", None: "",
