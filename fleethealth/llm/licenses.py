@@ -70,15 +70,17 @@ def phrase_starts(words: list[bytes], phrase: str) -> list[int]:
 class LicenseIndex:
     """Postings of the templates' words by position, with each word's inverse document frequency.
 
-    A template is looked up in a document by the ``rarest`` of its words that the document has. Each
-    of their places there proposes where the notice would begin; a beginning that two of them agree on
-    is checked for the key phrase.
+    A template is looked up in a document by the ``rarest`` of its words that the document has, and
+    by the two rarest of its key phrase. Each of their places there proposes where the notice would
+    begin; a beginning that two of them agree on is checked for the key phrase. The phrase's own words
+    agree wherever it stands, so no other words in the text can hide it.
     """
 
     def __init__(self, documents: int, containing: dict[bytes, int], rarest: int = 4) -> None:
         self.idf = {w: math.log((documents + 1) / (containing.get(w, 0) + 1)) + 1 for w in VOCABULARY}
         self.rarest = rarest
         self.ranked = [sorted(set(words), key=lambda w: (-self.idf[w], w)) for words in _WORDS]
+        self.phrase_ranked = [[w for w in ranked if w in phrase][:2] for ranked, phrase in zip(self.ranked, _PHRASE_WORDS, strict=True)]
         self.places = [{w: [at for at, x in enumerate(words) if x == w] for w in words} for words in _WORDS]
 
     def notices(self, words: list[bytes]) -> dict[str, float]:
@@ -87,7 +89,7 @@ class LicenseIndex:
         postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for t, phrase in enumerate(_PHRASE_WORDS):
             if phrase <= known:
-                for word in [w for w in self.ranked[t] if w in known][: self.rarest]:
+                for word in {*[w for w in self.ranked[t] if w in known][: self.rarest], *self.phrase_ranked[t]}:
                     postings[word] += [(t, at) for at in self.places[t][word]]
         if not postings:
             return {}

@@ -82,6 +82,13 @@ def test_licence_phrases_and_notices(corpus):
     assert got[0].score == 0 and all(0 <= f.score <= 1 for f in got.values())
 
 
+def test_shortened_notices_are_found_whatever_else_the_text_has():
+    index = licenses.LicenseIndex(1000, {w: 900 for _, phrase, _ in licenses.TEMPLATES for w in phrase.encode().split()})
+    for label, phrase, wording in licenses.TEMPLATES:
+        scattered = " and so on ".join(reversed(wording.split()))
+        assert label in index.notices(licenses.folded_words(f"{scattered} {prose(50)} {phrase} {prose(50)}".encode())), phrase
+
+
 def test_secrets_match_python_regular_expressions(corpus):
     # None of these credentials is real; they are made up for the test.
     texts = [
