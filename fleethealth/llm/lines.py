@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from fleethealth.llm.storage import identified, looked_up, written
+from fleethealth.llm.storage import distinct_documents, identified, looked_up, written
 from fleethealth.llm.text import PLAIN_WORD, plain_words, utf8
 
 _CLEANED = pa.struct([("n_lines", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
@@ -41,12 +41,14 @@ def _ranked(places: DataFrame, by: list[str]) -> DataFrame:
 def repeated_lines(rows: DataFrame) -> DataFrame:
     """Where runs of lines start that stand earlier in the corpus, and how long they are.
 
-    ``rows`` has ``id``, ``copy`` and ``text``. Lines without a word don't count. Returns ``id``,
+    ``rows`` has ``id``, ``copy`` and ``text``; rows alike in ``id`` and ``copy`` count once. Lines
+    without a word don't count. Returns ``id``,
     ``copy``, ``pos`` and ``lines``, the largest power of two by which the run at ``pos`` repeats; a
     longer run shows as several overlapping ones that cover it exactly.
     """
     worded = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(PLAIN_WORD))
-    lines = rows.select("id", "copy", F.posexplode(F.transform(worded, lambda line: F.xxhash64(line))).alias("pos", "line"))
+    once = distinct_documents(rows.select("id", "copy", "text"))
+    lines = once.select("id", "copy", F.posexplode(F.transform(worded, lambda line: F.xxhash64(line))).alias("pos", "line"))
     suffixes, length, found = _ranked(lines, ["line"]), 1, []
     while not suffixes.isEmpty():
         found.append(suffixes.where("later").select("id", "copy", "pos", F.lit(length).alias("lines")))

@@ -62,6 +62,12 @@ def identified(docs: DataFrame) -> DataFrame:
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     repeated = docs.groupBy(ids.alias("id")).count().where("count > 1").limit(1).count() > 0
     return docs.select(
-        "doc_id", ids.alias("id"), (F.hash("text") if repeated else F.lit(0)).alias("copy"),
+        "doc_id", ids.alias("id"), (F.xxhash64("text") if repeated else F.lit(0)).alias("copy"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.struct(*docs.columns).alias("document"),
     )
+
+
+def distinct_documents(rows: DataFrame) -> DataFrame:
+    """Identified documents with rows alike in id and text reduced to one; texts are shuffled only if there are any."""
+    alike = rows.groupBy("id", "copy").count().where("count > 1").limit(1).count() > 0
+    return rows.dropDuplicates(["id", "copy"]) if alike else rows

@@ -130,6 +130,13 @@ def test_repeated_line_runs_are_deleted(corpus):
     }
 
 
+def test_repeated_rows_count_as_one_document_of_lines(corpus):
+    long = "\n".join(text(4) for _ in range(45))
+    rows = [(1, long), (1, long), (1, long), (2, f"own line\n{long}"), (2, f"own line\n{long}"), (2, "another text")]
+    got = sorted((r.doc_id, r.text) for r in lines.remove_repeated_lines(corpus(rows)).collect())
+    assert got == [(1, long)] * 3 + [(2, "another text"), (2, "own line"), (2, "own line")]
+
+
 def test_empty_tables_give_empty_results(corpus):
     docs = corpus([(1, "x")]).where(F.lit(False))
     assert simhash.near_duplicates(docs).count() == repeats.remove_repeats(docs).count() == lines.remove_repeated_lines(docs).count() == 0
