@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from fleethealth.llm.storage import identified, looked_up, written
+from fleethealth.llm.storage import distinct_documents, identified, looked_up, written
 from fleethealth.llm.text import plain_words, utf8
 
 WINDOW = 20
@@ -124,8 +124,9 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
     """Windows that an earlier document has, per row: ``runs`` of the first start and how many follow.
 
     ``rows`` has ``id``, which orders the documents, ``copy``, which tells apart rows that share an
-    id, and ``data``.
+    id, and ``data``. Rows alike in ``id`` and ``copy`` count once.
     """
+    rows = distinct_documents(rows)
     phrases = rows.select("id", "copy", F.explode(_phrases("data")).alias("phrase"))
     counted = phrases.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     recurring = phrases.join(counted.where("low < high").select("phrase"), "phrase")

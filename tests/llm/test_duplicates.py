@@ -112,6 +112,13 @@ def test_rows_that_share_an_id_keep_their_own_words(corpus):
     assert got == [(40, 0), (45, 40), (45, 40), (50, 0)]
 
 
+def test_repeated_rows_keep_a_word_between_two_passages(corpus):
+    one, two = text(30), text(30)
+    rows = [(1, f"{one} {two}"), *[(2, f"{one} own {two}")] * 15]
+    got = sorted((r.doc_id, r.n_removed, r.kept) for r in repeats.remove_repeats(corpus(rows)).collect())
+    assert got == [(1, 0, rows[0][1]), *[(2, 60, "own")] * 15]
+
+
 def test_repeated_line_runs_are_deleted(corpus):
     run = [text(6) for _ in range(5)]
     long_line, short = text(20), "only three words"
