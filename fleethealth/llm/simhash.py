@@ -110,6 +110,13 @@ def links_within(fingerprints: DataFrame, max_distance: int = 2, dense: int = 10
     return pairs.unionByName(stars).distinct()
 
 
+def _rooted(hashed: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """Every fingerprint ``fp`` with its group's ``root`` and ``first``, an aggregate over its documents."""
+    values = written(hashed.groupBy("fp").agg(first.alias("first")), "values")
+    roots = component_roots(links_within(values.select("fp"), max_distance))
+    return written(values.join(roots, values["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root")), "rooted")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of few differing bits.
 
@@ -120,14 +127,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     name a group that has another id. An empty table gives an empty result.
     """
     hashed = written(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    values = written(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "values")
-    roots = component_roots(links_within(values.select("fp"), max_distance))
-    rooted = written(
-        values.join(roots, values["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")),
-        "rooted",
-    )
+    rooted = _rooted(hashed, F.min("doc_id"), max_distance)
     # Fingerprints without links, the most by far, need no second look-up.
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fp", "component_id")
     return hashed.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
@@ -137,8 +139,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    All columns are returned as they came. Of rows that share the kept id, one stays.
+    All columns are returned as they came. Null ids come last; of different texts that share the
+    smallest id, the one with the smallest hash stays. Of rows alike in id and text, one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64(docs["text"])
+    hashed = written(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(docs["text"], shingle_words).alias("fp")), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    firsts = _rooted(hashed, F.min(place), max_distance).groupBy("root").agg(F.min("first").alias("kept"))
+    kept = firsts.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

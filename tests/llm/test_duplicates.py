@@ -80,6 +80,13 @@ def test_one_document_of_each_group_stays(corpus):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_groups_with_null_or_shared_ids_keep_a_document_each(corpus):
+    own = [text(300) for _ in range(5)]
+    rows = [(None, own[0]), (None, own[0]), (None, own[1]), (7, own[2]), (7, own[3]), (7, own[3]), (3, own[3]), (8, own[4]), (None, own[4])]
+    kept = simhash.keep_first_of_groups(corpus(rows)).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == sorted([(0, own[0]), (0, own[1]), (7, own[2]), (3, own[3]), (8, own[4])])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(200, 260)] + [(7, 7), (9, 8), (8, 9)]
     got = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
