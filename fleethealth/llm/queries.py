@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleethealth.llm import decontamination, licenses, lines, mixing, quality, repeats, secrets, simhash, toxicity, warc
+from fleethealth.llm import audit, decontamination, jaccard, licenses, lines, mixing, quality, repeats, search, secrets, simhash, toxicity, warc
 from fleethealth.llm.storage import documents, new_folder, written
 
 
@@ -90,3 +90,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.capture_history(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "archive", "offset"
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, by language."""
+    return audit.audit_filters(documents(spark, tables_dir), documents(spark, tables_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document by links of 80 per cent common five-word shingles."""
+    return jaccard.similar_documents(documents(spark, tables_dir))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search.rank_documents(documents(spark, tables_dir), documents(spark, tables_dir, "benchmark"))

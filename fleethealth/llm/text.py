@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Java regular expression of one plain word.
 PLAIN_WORD = r"[^\x20\x09-\x0D]+"
+#: And of what separates plain words.
+SPACE = r"[\x20\x09-\x0D]+"
 
 _KEPT = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _FOLD = bytes(c + 32 if 0x41 <= c <= 0x5A else c if c in _KEPT else 0x20 for c in range(256))
