@@ -10,8 +10,8 @@ stand in many documents come last in the order, and are indexed in another way t
   frequent tokens in common, and few others, so that in a somewhat longer prefix some two common tokens
   must follow one another in both. Hence pairs of neighbours are indexed there, as one key each.
 
-Candidates are then verified: first by a sketch of fixed size that bounds from below how many tokens
-two sets don't share, then on the sets themselves.
+Candidates are then verified: first by bitmaps, of about one bit a token, that bound from below how many
+tokens two sets don't share, then on the sets themselves.
 
 Families of thousands of near copies share keys all over. There, every key's documents are first
 compared with one of them, and from then on only documents of different groups are.
@@ -31,7 +31,7 @@ from pyspark.sql.functions import arrow_udf
 
 from fleethealth.llm.components import component_roots
 from fleethealth.llm.repeats import Hashes
-from fleethealth.llm.storage import identified, looked_up, written
+from fleethealth.llm.storage import distinct_documents, identified, looked_up, written
 from fleethealth.llm.text import plain_words, utf8
 
 #: Tokens in fewer documents than this are always rare.
@@ -41,9 +41,9 @@ MOST_FREQUENT = 1_000_000
 #: Tokens that one task counts at once.
 _RANGE_TOKENS = 1 << 21
 _SKETCH_WORDS = 8
-_SIGNATURE = "struct<n:int, hash:bigint, sketch:array<bigint>, n_rare:int, rare:array<bigint>, pairs:array<bigint>>"
+_SIGNATURE = "struct<n:int, hash:bigint, bits:binary, sketch:array<bigint>, n_rare:int, rare:array<bigint>, pairs:array<bigint>>"
 _SIGNATURE_TYPE = pa.struct(
-    [("n", pa.int32()), ("hash", pa.int64()), ("sketch", pa.list_(pa.int64())), ("n_rare", pa.int32()), ("rare", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64()))]
+    [("n", pa.int32()), ("hash", pa.int64()), ("bits", pa.binary()), ("sketch", pa.list_(pa.int64())), ("n_rare", pa.int32()), ("rare", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64()))]
 )
 SET = ["n", "hash"]
 
@@ -100,6 +100,22 @@ def frequent_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, in
     return np.sort(found.astype(np.uint64)), ranges
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """Bits that tell for each class of hashes whether a set has an odd number of tokens in it.
+
+    Two sets' bitmaps differ in no more bits than the sets do in tokens. There are as many bits as
+    tokens, rounded up to a power of two.
+    """
+    size = max(64 * _SKETCH_WORDS, 1 << max(0, len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def folded_to(bits: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap as it would be with fewer bits."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
 def signature(found: np.ndarray, frequent: np.ndarray, ranges: int, percent: int) -> dict:
     """What is indexed and compared of a token set.
 
@@ -116,9 +132,10 @@ def signature(found: np.ndarray, frequent: np.ndarray, ranges: int, percent: int
     alone = n - -(-percent * n // 100)
     first, reach = alone + 1, alone + (100 - percent) * n // percent + 2
     common = common[: max(0, reach - len(rare))] if len(rare) < first else common[:0]
-    sketch = np.packbits((np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1).astype(np.uint8))
+    bits = bitmap(found)
     return {
-        "n": n, "hash": xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63), "sketch": sketch.view(np.int64), "n_rare": len(rare),
+        "n": n, "hash": xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63), "bits": bits.tobytes(),
+        "sketch": folded_to(bits, _SKETCH_WORDS).view(np.int64), "n_rare": len(rare),
         "rare": rare[:first].view(np.int64), "pairs": (common[:-1] * np.uint64(0x9E3779B97F4A7C15) + common[1:]).view(np.int64),
     }
 
@@ -160,7 +177,7 @@ class Similar:
 
         self.documents = written(rows.select("doc_id", "id", "copy", signed("data").alias("s")).select("doc_id", "id", "copy", "s.*"), "signatures")
         place = F.struct("id", "copy")
-        distinct = self.documents.where("n > 0").groupBy(*SET).agg(F.any_value("sketch").alias("sketch"), F.min(place).alias("place"), F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+        distinct = self.documents.where("n > 0").groupBy(*SET).agg(F.any_value("bits").alias("bits"), F.min(place).alias("place"), F.min("doc_id").alias("first"), F.count("*").alias("docs"))
         self.sets = written(distinct, "token_sets")
 
     def sharing_rare_tokens(self) -> DataFrame:
@@ -202,13 +219,15 @@ class Similar:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are alike by ``percent``, counted token by token."""
-        sets = self.sets.select(F.struct(*SET).alias("node"), F.struct("n", "sketch").alias("set"), "place")
-        x, y = (sets.withColumnsRenamed({"node": f"{s}_node", "set": s, "place": f"{s}_place"}) for s in "xy")
-        known = pairs.join(x, F.col("a") == F.col("x_node")).join(y, F.col("b") == F.col("y_node"))
-        near = written(known.where(_sketches_near("x", "y", self.percent)).select("a", "b", "x_place", "y_place"), "near_sets")
-
         shingle_words = self.shingle_words
 
+        @arrow_udf("long")
+        def differing(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for left, right in batches:
+                sides = ((np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(left, right, strict=True))
+                shorter = ((x, y, min(len(x), len(y))) for x, y in sides)
+                yield pa.array([int(np.bitwise_count(folded_to(x, n) ^ folded_to(y, n)).sum()) for x, y, n in shorter], pa.int64())
+
         @arrow_udf("binary")
         def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
@@ -220,10 +239,16 @@ class Similar:
                 sides = ((np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(left, right, strict=True))
                 yield pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sides], pa.int64())
 
+        sets = self.sets.select(F.struct(*SET).alias("node"), "bits", "place")
+        x, y = (sets.withColumnsRenamed({c: f"{s}_{c}" for c in sets.columns}) for s in "xy")
+        known = pairs.join(x, F.col("a") == F.col("x_node")).join(y, F.col("b") == F.col("y_node"))
+        near = known.where(differing("x_bits", "y_bits") <= _differ("a", "b", self.percent))
+        near = written(near.select("a", "b", "x_place", "y_place"), "near_sets")
+
         wanted = near.select(F.col("x_place").alias("place")).union(near.select("y_place")).distinct()
         wanted = written(wanted.select(F.col("place.id").alias("of"), F.col("place.copy").alias("of_copy")), "wanted_sets")
         found = looked_up(self.rows, wanted, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "inner")
-        full = written(found.select(F.struct("id", "copy").alias("place"), packed("data").alias("tokens")).dropDuplicates(["place"]), "full_sets")
+        full = written(distinct_documents(found).select(F.struct("id", "copy").alias("place"), packed("data").alias("tokens")), "full_sets")
         x, y = (full.withColumnsRenamed({"place": f"{s}_of", "tokens": f"{s}_tokens"}) for s in "xy")
         both = near.join(x, F.col("x_place") == F.col("x_of")).join(y, F.col("y_place") == F.col("y_of"))
         counted = both.select("a", "b", shared("x_tokens", "y_tokens").alias("shared"))
