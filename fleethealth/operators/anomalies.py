@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from fleethealth.operators.labels import remaining_useful_life
 from fleethealth.schemas import CYCLE, FAILURE_HORIZON, UNIT
+from fleethealth.session import work_root
 
 SENSORS = range(1, 22)
 POINT = ["_setting_1", "_setting_3"]
+#: Operating points, of some 1 kB each, up to which the baseline is sent to every executor.
+MOST_SENT = 20_000
 
 
 def _finite(name: str) -> Column:
@@ -18,11 +21,23 @@ def _finite(name: str) -> Column:
 
 
 def at_operating_point(rows: DataFrame) -> DataFrame:
-    """Rows with their operating point, settings 1 and 3 rounded to whole numbers; rows without one go."""
-    points = [F.round(_finite(c)).cast("long").alias(p) for c, p in zip(("op_setting_1", "op_setting_3"), POINT, strict=True)]
+    """Rows with their operating point, settings 1 and 3 rounded to whole numbers of any size; rows without one go."""
+    points = [F.round(_finite(c)).alias(p) for c, p in zip(("op_setting_1", "op_setting_3"), POINT, strict=True)]
     return rows.select("*", *points).dropna(subset=POINT)
 
 
+def with_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Join rows at an operating point with what is known of the point.
+
+    There are few points as a rule, far fewer than rows, and a shuffle by point would send most rows
+    to a few tasks. So the baseline is worked out and counted first, and only one too large to send to
+    every executor is joined by a shuffle, where adaptive execution splits hot points.
+    """
+    work_root(rows.sparkSession)
+    baseline = baseline.checkpoint()
+    return rows.join(F.broadcast(baseline) if baseline.count() <= MOST_SENT else baseline, POINT)
+
+
 def healthy_baseline(history: DataFrame, horizon: int = FAILURE_HORIZON) -> DataFrame:
     """Per operating point, an array with each sensor's mean, deviation and whether it varies.
 
@@ -42,7 +57,7 @@ def sensor_anomalies(telemetry: DataFrame, history: DataFrame, deviations: float
 
     Where a sensor never varied at a point, any other value counts, without a number of deviations.
     """
-    joined = at_operating_point(telemetry).join(healthy_baseline(history), POINT)
+    joined = with_baseline(at_operating_point(telemetry), healthy_baseline(history))
     found = []
     for k in SENSORS:
         value, base = _finite(f"sensor_{k}"), F.element_at("_baseline", k)

@@ -110,7 +110,7 @@ def completed_later(readings: DataFrame, size: int = ROLL_SIZE) -> DataFrame:
         {"_frame": lambda w: F.collect_list(logged).over(w)}, size, keep=["timestamp"], dedup=True,
     )
     missing = F.size(F.filter("_frame", lambda m: m > logged))
-    return framed.select("id", UNIT, CYCLE, missing.alias("missing_readings"), F.array_max("_frame")["timestamp"].alias("complete_at")).filter(
+    return framed.select("id", UNIT, CYCLE, missing.cast("long").alias("missing_readings"), F.array_max("_frame")["timestamp"].alias("complete_at")).filter(
         F.col("missing_readings") > 0
     )
 

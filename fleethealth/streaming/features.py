@@ -1,45 +1,29 @@
 """Rolling features kept current per unit as readings stream in.
 
-Row-count windows are not available on streams, so each unit keeps a small state with
-``applyInPandasWithState``: its highest processed cycle and the sensor values of its last
-``size - 1`` non-late readings. A micro-batch hands a
-unit's new readings to the function in chunks; they are concatenated and sorted by arrival
-order (timestamp, id) before they are applied one by one.
-
-A reading whose cycle is at or below the unit's highest processed cycle is late: it comes out
-flagged, with NULL features, and leaves the state alone. Replayed copies are recognised by their
-id, whatever batch they come in, so a reading that was never seen is never taken for one, even if
-its timestamp is older than others' before it. The ids seen are kept in the state store, spread
-over all tasks.
+Each micro-batch is worked out with window functions over whole columns. A reading whose cycle is at
+or below the highest one of its unit before it is late: it comes out flagged, with NULL features, and
+leaves the frames alone. Two things carry over from batch to batch, and both are tables on disk:
+
+* the last readings that each unit's next frame can reach, one small snapshot for each batch;
+* the features written so far, whose ids tell a replayed copy from a reading that was never seen,
+  however old that one is. Copies have the timestamp of their reading, so only the part of the table
+  that lies within the batch's own ids and timestamps is looked at, and of that two columns.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator, Sequence
+import datetime as dt
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from fleethealth.functions import nan_to_null
+from fleethealth.operators.frames import rolling_mean, rolling_std
 from fleethealth.schemas import CYCLE, MODEL_SENSORS, ROLL_SIZE, UNIT, roll_mean_name, roll_std_name
-
-# The state function runs in Python workers; ship this module's code with it so executors do
-# not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_cycle", T.IntegerType(), True),
-        T.StructField("frame", T.StringType(), True),
-    ]
-)
-
+from fleethealth.streaming.sinks import Snapshots, batch_folder, read_batches, write_batch
 
 CARRIED = ["op_setting_1", "op_setting_2"]
 
@@ -47,80 +31,78 @@ CARRIED = ["op_setting_1", "op_setting_2"]
 def output_schema(sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL_SIZE) -> T.StructType:
     """Keys, the late flag, the base values of the reading, then mean and deviation per sensor."""
     fields = [
-        T.StructField("id", T.LongType(), False),
-        T.StructField(UNIT, T.IntegerType(), False),
-        T.StructField(CYCLE, T.IntegerType(), False),
-        T.StructField("timestamp", T.TimestampNTZType(), True),
-        T.StructField("late", T.BooleanType(), False),
+        T.StructField("id", T.LongType()), T.StructField(UNIT, T.IntegerType()), T.StructField(CYCLE, T.IntegerType()),
+        T.StructField("timestamp", T.TimestampNTZType()), T.StructField("late", T.BooleanType()),
     ]
-    fields += [T.StructField(c, T.DoubleType(), True) for c in [*CARRIED, *sensors]]
-    for s in sensors:
-        fields += [T.StructField(roll_mean_name(s, size), T.DoubleType(), True),
-                   T.StructField(roll_std_name(s, size), T.DoubleType(), True)]
+    fields += [T.StructField(c, T.DoubleType()) for c in [*CARRIED, *sensors]]
+    fields += [T.StructField(name(s, size), T.DoubleType()) for s in sensors for name in (roll_mean_name, roll_std_name)]
     return T.StructType(fields)
 
 
-def _frame_stats(rows: list[list[float | None]], n_sensors: int) -> list[float | None]:
-    out: list[float | None] = []
-    arr = np.array([[np.nan if v is None else v for v in r] for r in rows], dtype=float).reshape(len(rows), n_sensors)
-    for j in range(n_sensors):
-        col = arr[:, j]
-        vals = col[~np.isnan(col)]
-        mean = float(vals.mean()) if len(vals) else None
-        std = float(vals.std(ddof=1)) if len(vals) >= 2 else 0.0
-        out += [mean, std]
-    return out
-
-
-def make_state_function(sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL_SIZE):
-    sensors = list(sensors)
-    lookback = size - 1
-    names = output_schema(sensors, size).fieldNames()
-
-    def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (unit,) = key
-        if state.exists:
-            last_cycle, frame_text = state.get
-            frame = json.loads(frame_text) if frame_text else []
-        else:
-            last_cycle, frame = None, []
-        batch = pd.concat(list(chunks), ignore_index=True)
-        batch = batch.sort_values(["ts_us", "id"], kind="mergesort")
-        out = []
-        for rec in batch.itertuples(index=False):
-            rid = int(rec.id)
-            cycle = getattr(rec, CYCLE)
-            if cycle is None or pd.isna(cycle):
-                continue
-            cycle = int(cycle)
-            values = [None if pd.isna(getattr(rec, s)) else float(getattr(rec, s)) for s in sensors]
-            carried = [None if pd.isna(getattr(rec, c)) else float(getattr(rec, c)) for c in CARRIED]
-            head = [rid, int(unit), cycle, rec.timestamp]
-            if last_cycle is not None and cycle <= last_cycle:
-                out.append(head + [True] + carried + values + [None] * (2 * len(sensors)))
-                continue
-            window = (frame + [values])[-size:]
-            out.append(head + [False] + carried + values + _frame_stats(window, len(sensors)))
-            frame = window[-lookback:] if lookback > 0 else []
-            last_cycle = cycle
-        state.update((last_cycle, json.dumps(frame)))
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    return update
-
-
-def stream_rolling_features(readings: DataFrame, sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL_SIZE) -> DataFrame:
-    """Per-reading rolling features over a stream of telemetry rows, with the ``late`` flag."""
-    rows = readings.select(
-        "id", UNIT, CYCLE, "timestamp",
-        F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
-        *[F.nanvl(F.col(s), F.lit(None).cast("double")).alias(s) for s in [*CARRIED, *sensors]],
-    )
-    return rows.dropDuplicates(["id"]).groupBy(UNIT).applyInPandasWithState(
-        make_state_function(sensors, size),
-        output_schema(sensors, size),
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def unseen(rows: DataFrame, path: str, batch_id: int, redelivery: dt.timedelta | None = None) -> DataFrame:
+    """One row for each reading that no earlier batch wrote under ``path``.
+
+    With ``redelivery``, copies are taken to come while the newest reading is at most so much younger;
+    what is older isn't looked up any more.
+    """
+    rows = rows.dropDuplicates(["id"])
+    earlier = read_batches(rows.sparkSession, path, output_schema(), before=batch_id)
+    low, high, since, until = rows.agg(F.min("id"), F.max("id"), F.min("timestamp"), F.max("timestamp")).first()
+    if earlier is None or low is None:
+        return rows
+    if redelivery is not None:
+        since = max(since, until - redelivery)
+    known = earlier.filter(F.col("id").between(low, high) & F.col("timestamp").between(F.lit(since), F.lit(until)))
+    return rows.join(known.select("id"), "id", "left_anti")
+
+
+def with_frames(new: DataFrame, before: DataFrame | None, sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL_SIZE) -> DataFrame:
+    """Features of ``new`` readings, given the last ones of each unit from ``before`` them.
+
+    Readings count in the order of their timestamps, then ids. Those that aren't late have rising
+    cycles, so their frames are the last rows by cycle.
+    """
+    rows = new.withColumn("_new", F.lit(True))
+    if before is not None:
+        rows = rows.unionByName(before.select(*new.columns).withColumn("_new", F.lit(False)))
+    arrival = Window.partitionBy(UNIT).orderBy("_new", "timestamp", "id").rowsBetween(Window.unboundedPreceding, -1)
+    judged = rows.withColumn("late", F.col("_new") & F.coalesce(F.col(CYCLE) <= F.max(CYCLE).over(arrival), F.lit(False)))
+    frame = Window.partitionBy(UNIT, "late").orderBy(CYCLE).rowsBetween(1 - size, 0)
+    means = {roll_mean_name(s, size): rolling_mean(s)(frame) for s in sensors}
+    deviations = {roll_std_name(s, size): rolling_std(s)(frame) for s in sensors}
+    framed = judged.withColumns({name: F.when(~F.col("late"), value) for name, value in (means | deviations).items()})
+    return framed.filter("_new").select(*output_schema(sensors, size).fieldNames())
+
+
+def feature_batch(batch: DataFrame, batch_id: int, out: str, kept: Snapshots, redelivery: dt.timedelta | None = None) -> DataFrame:
+    """Write a batch's features and the frames for the next one under ``out``; return the features as stored."""
+    spark, path = batch.sparkSession, f"{out}/features"
+    before = kept.before(spark, f"{out}/frames", batch_id)
+    values = [nan_to_null(c).alias(c) for c in [*CARRIED, *MODEL_SENSORS]]
+    new = unseen(batch.filter(F.col(CYCLE).isNotNull()).select("id", UNIT, CYCLE, "timestamp", *values), path, batch_id, redelivery)
+    write_batch(with_frames(new, before).sortWithinPartitions("timestamp", "id"), path, batch_id)
+    features = spark.read.schema(output_schema()).parquet(batch_folder(path, batch_id))
+
+    latest = features.filter(~F.col("late")).select(*new.columns)
+    if before is not None:
+        latest = latest.unionByName(before.select(*new.columns))
+    newest = Window.partitionBy(UNIT).orderBy(F.col(CYCLE).desc())
+    kept.write(latest.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") < ROLL_SIZE).drop("_rank"), f"{out}/frames", batch_id)
+    return features
+
+
+def stream_rolling_features(readings: DataFrame, out: str, checkpoint: str, redelivery: dt.timedelta | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream: features of every reading, with the ``late`` flag, are written under ``out``."""
+    kept = Snapshots()
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        feature_batch(batch, batch_id, out, kept, redelivery)
+
+    writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def streamed_features(spark: SparkSession, out: str) -> DataFrame:
+    """The features of every reading so far."""
+    return read_batches(spark, f"{out}/features", output_schema()).select(*output_schema().fieldNames())

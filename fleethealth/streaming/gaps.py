@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleethealth.schemas import UNIT
-from fleethealth.streaming.sinks import write_batch
-from fleethealth.streaming.summaries import current_summary, previous_snapshot
+from fleethealth.streaming.sinks import Snapshots, last_snapshot
 
 GAP_HOURS = 6.0
 
@@ -32,18 +31,20 @@ def merge_spans(spans: DataFrame, gap_hours: float = GAP_HOURS) -> DataFrame:
     return numbered.groupBy(UNIT, "_span").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("_span")
 
 
-def reporting_batch(batch: DataFrame, batch_id: int, out: str, gap_hours: float = GAP_HOURS) -> None:
+def reporting_batch(batch: DataFrame, batch_id: int, out: str, gap_hours: float = GAP_HOURS, kept: Snapshots | None = None) -> None:
+    kept = kept or Snapshots()
     window = F.session_window("timestamp", f"{round(gap_hours * 3_600_000_000)} microseconds")
     spans = batch.groupBy(UNIT, window.alias("_w")).agg(F.min("timestamp").alias("since"), F.max("timestamp").alias("until")).drop("_w")
-    earlier = previous_snapshot(batch.sparkSession, out, batch_id)
+    earlier = kept.before(batch.sparkSession, f"{out}/summary", batch_id)
     if earlier is not None:
         spans = spans.unionByName(earlier)
-    write_batch(merge_spans(spans, gap_hours), f"{out}/summary", batch_id)
+    kept.write(merge_spans(spans, gap_hours), f"{out}/summary", batch_id)
 
 
 def stream_reporting_spans(readings: DataFrame, out: str, checkpoint: str, gap_hours: float = GAP_HOURS, available_now: bool = True) -> StreamingQuery:
     """Keep the spans in which each unit reported current from a stream of readings."""
-    writer = readings.select(UNIT, "timestamp").writeStream.foreachBatch(lambda df, bid: reporting_batch(df, bid, out, gap_hours)).option(
+    kept = Snapshots()
+    writer = readings.select(UNIT, "timestamp").writeStream.foreachBatch(lambda df, bid: reporting_batch(df, bid, out, gap_hours, kept)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -55,7 +56,7 @@ def reporting_gaps(spark: SparkSession, out: str, gap_hours: float = GAP_HOURS)
 
     An open gap is measured to the newest reading of the whole fleet.
     """
-    spans = current_summary(spark, out)
+    spans = last_snapshot(spark, f"{out}/summary")
     newest = spans.select(F.max("until").alias("newest"))
     following = F.lead("since").over(Window.partitionBy(UNIT).orderBy("since"))
     ends = spans.select(UNIT, F.col("until").alias("silent_from"), following.alias("silent_until"), newest.scalar().alias("_newest"))

@@ -8,6 +8,8 @@ exactly one copy. Prediction and alert ids are the reading id: one prediction pe
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +18,12 @@ from fleethealth.functions import alert_message
 from fleethealth.modeling import registry
 from fleethealth.modeling.scoring import SCORE_COLUMNS, score_features
 from fleethealth.schemas import UNIT
-from fleethealth.streaming.features import stream_rolling_features
-from fleethealth.streaming.sinks import write_batch
+from fleethealth.streaming.features import feature_batch
+from fleethealth.streaming.sinks import Snapshots, write_batch
 
 
 def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str | None = None) -> None:
     spark = features.sparkSession
-    # Read more than once below; without this the state step in Python would run for each use.
-    features = features.persist()
     fresh = features.filter(~F.col("late"))
     bundle = registry.current_bundle(spark, registry_root)
     if bundle is None:
@@ -41,18 +41,17 @@ def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str
         write_batch(alerts, f"{out}/alerts", batch_id)
     finally:
         scored.unpersist()
-        features.unpersist()
 
 
-def stream_score_and_alert(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,
-                           registry_root: str | None = None, available_now: bool = True) -> StreamingQuery:
+def stream_score_and_alert(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, registry_root: str | None = None,
+                           redelivery: dt.timedelta | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream: rolling features per unit, then scoring and alerting per micro-batch."""
-    features = stream_rolling_features(readings)
-    writer = (
-        features.writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: score_batch(df, bid, out, registry_root))
-        .option("checkpointLocation", checkpoint)
-    )
+    kept = Snapshots()
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        score_batch(feature_batch(batch, batch_id, out, kept, redelivery), batch_id, out, registry_root)
+
+    writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleethealth.schemas import ALERT_SCHEMA, CYCLE, PREDICTION_SCHEMA, RESOLUTION_SCHEMA, TELEMETRY_SCHEMA, UNIT
-from fleethealth.streaming.sinks import BATCH_COLUMN, file_stream, read_batches, write_batch
+from fleethealth.streaming.sinks import Snapshots, file_stream, last_snapshot, read_batches, write_batch
 
 SOURCE = "_source"
 
@@ -40,30 +40,16 @@ def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int,
     return rows.filter(F.col(key).between(F.lit(lowest), F.lit(highest))).join(wanted.select(F.col("id").alias(key)).distinct(), key, "left_semi")
 
 
-def previous_snapshot(spark: SparkSession, out: str, batch_id: int, name: str = "summary") -> DataFrame | None:
-    snaps = read_batches(spark, f"{out}/{name}")
-    if snaps is None:
-        return None
-    earlier = snaps.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-    last = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
-        return None
-    return earlier.filter(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
-
-
-def _add_to_totals(spark: SparkSession, out: str, batch_id: int, added: list[DataFrame], sums: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
+def _add_to_totals(spark: SparkSession, out: str, batch_id: int, added: list[DataFrame], kept: Snapshots, sums: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
     """Merge what a batch adds per unit into the last totals; write and return the new ones."""
-    earlier = previous_snapshot(spark, out, batch_id, "totals")
+    earlier = kept.before(spark, f"{out}/totals", batch_id)
     parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added if earlier is None else [earlier, *added])
     totals = parts.groupBy(UNIT).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima])
-    write_batch(totals, f"{out}/totals", batch_id)
-    return read_batches(spark, f"{out}/totals").filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    return kept.write(totals, f"{out}/totals", batch_id)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
-    snaps = read_batches(spark, f"{out}/summary")
-    last = snaps.agg(F.max(BATCH_COLUMN)).first()[0]
-    return snaps.filter(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
+    return last_snapshot(spark, f"{out}/summary")
 
 
 HEALTH_SOURCES = {"telemetry_logs": TELEMETRY_SCHEMA, "prediction_logs": PREDICTION_SCHEMA, "alerts": ALERT_SCHEMA}
@@ -99,7 +85,7 @@ def _reading_totals(readings: DataFrame, predictions: DataFrame, batch_id: int,
     )
 
 
-def health_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def health_batch(batch: DataFrame, batch_id: int, out: str, kept: Snapshots) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -113,13 +99,13 @@ def health_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             a.groupBy(UNIT).agg(F.count_if(~F.col("resolved")).alias("open_alerts_count")),
         ]
         sums = ["readings", "predictions", "probability", "joined_rows", "open_alerts_count"]
-        totals = _add_to_totals(spark, out, batch_id, added, sums, ("total_cycles", "newest"))
+        totals = _add_to_totals(spark, out, batch_id, added, kept, sums, ("total_cycles", "newest"))
         summary = totals.filter("readings > 0").select(
             UNIT, "total_cycles", F.try_divide("probability", "predictions").alias("avg_failure_probability"),
             F.col("newest.failure_probability").alias("current_failure_probability"), "open_alerts_count",
             (F.col("open_alerts_count") * F.col("joined_rows")).alias("open_alerts_joined_rows"),
         )
-        write_batch(summary, f"{out}/summary", batch_id)
+        kept.write(summary, f"{out}/summary", batch_id)
     finally:
         batch.unpersist()
 
@@ -128,7 +114,8 @@ def stream_machine_health(spark: SparkSession, sources: dict[str, str], out: str
                           max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep the machine health summary current from file streams of the three logs."""
     streams = {name: file_stream(spark, sources[name], HEALTH_SOURCES[name], max_files) for name in HEALTH_SOURCES}
-    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: health_batch(df, bid, out)).option(
+    kept = Snapshots()
+    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: health_batch(df, bid, out, kept)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -138,7 +125,7 @@ def stream_machine_health(spark: SparkSession, sources: dict[str, str], out: str
 ALERT_SOURCES = {"alerts": ALERT_SCHEMA, "alert_resolutions": RESOLUTION_SCHEMA}
 
 
-def alert_count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def alert_count_batch(batch: DataFrame, batch_id: int, out: str, kept: Snapshots) -> None:
     """Count the batch's alerts, and close earlier ones that its actions are the first to resolve."""
     spark = batch.sparkSession
     batch = batch.persist()
@@ -157,8 +144,8 @@ def alert_count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             still_open.groupBy(UNIT).agg(F.count("*").alias("open_alerts")),
             closed.groupBy(UNIT).agg((-F.count("*")).alias("open_alerts")),
         ]
-        totals = _add_to_totals(spark, out, batch_id, added, ["open_alerts", "total_alerts"])
-        write_batch(totals, f"{out}/summary", batch_id)
+        totals = _add_to_totals(spark, out, batch_id, added, kept, ["open_alerts", "total_alerts"])
+        kept.write(totals, f"{out}/summary", batch_id)
     finally:
         batch.unpersist()
 
@@ -167,7 +154,8 @@ def stream_open_alert_counts(spark: SparkSession, sources: dict[str, str], out:
                              max_files: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep open and total alerts per unit current from streams of alerts and resolution actions."""
     streams = {name: file_stream(spark, sources[name], ALERT_SOURCES[name], max_files) for name in ALERT_SOURCES}
-    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: alert_count_batch(df, bid, out)).option(
+    kept = Snapshots()
+    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: alert_count_batch(df, bid, out, kept)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

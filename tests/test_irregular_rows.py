@@ -36,11 +36,8 @@ def test_unseen_older_reading_of_a_later_batch_is_kept(spark, scratch):
     batches = [[(1, 0, 1, 1), (2, 10, 1, 3)], [(3, 5, 1, 2), (2, 10, 1, 3), (4, 8, 1, 4)]]
     for k, rows in enumerate(batches):
         _telemetry(spark, rows).write.parquet(f"{scratch}/in/piece={k}")
-        stream = SF.stream_rolling_features(file_stream(spark, f"{scratch}/in/piece=*", TELEMETRY_SCHEMA, 1000))
-        stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(
-            availableNow=True
-        ).start().awaitTermination()
-    got = sorted((r.id, r.late) for r in spark.read.parquet(f"{scratch}/out").collect())
+        SF.stream_rolling_features(file_stream(spark, f"{scratch}/in/piece=*", TELEMETRY_SCHEMA, 1000), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = sorted((r.id, r.late) for r in SF.streamed_features(spark, f"{scratch}/out").collect())
     assert got == [(1, False), (2, False), (3, True), (4, False)]
 
 
@@ -69,9 +66,10 @@ def _feed(spark, payloads):
 
 def test_feed_accepts_one_object_and_white_space_only(spark):
     one = '{"unit_number": 1, "time_in_cycles": 2}'
-    payloads = [one, f" {one}\n\t", f"{one} garbage", one + one, one + "}", one + "]", "\t\n", "", None]
+    joined = [one + ',"x":3', one + '],"x":[1', one + "," + one, one + '},{"x":1', one + ',"object":{"unit_number": 1, "time_in_cycles": 2}']
+    payloads = [one, f" {one}\n\t", f"{one} garbage", one + one, one + "}", one + "]", *joined, "\t\n", "", None]
     reasons = [r.reason for r in feed.parse_readings(_feed(spark, payloads)).orderBy("message_id").collect()]
-    assert reasons == [None, None, "malformed", "malformed", "malformed", "malformed", "empty", "empty", "empty"]
+    assert reasons == [None, None, *["malformed"] * 9, "empty", "empty", "empty"]
 
 
 def test_stream_goes_on_after_a_batch_without_valid_messages(spark, scratch):

@@ -14,7 +14,8 @@ from fleethealth.streaming import features as SF
 from fleethealth.streaming import gaps as SG
 from fleethealth.streaming import scoring as SS
 from fleethealth.streaming import summaries as SM
-from fleethealth.streaming.sinks import file_stream
+from fleethealth.streaming.sinks import Snapshots, file_stream
+from fleethealth.sources.logs import child_names
 from fleethealth.sources.tables import read_table
 from oracle import compare
 
@@ -88,9 +89,7 @@ def _write_pieces(spark, df, path, pieces):
 
 
 def _run_features(spark, src, out, checkpoint):
-    stream = SF.stream_rolling_features(file_stream(spark, src, TELEMETRY_SCHEMA))
-    q = (stream.writeStream.outputMode("append").format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = SF.stream_rolling_features(file_stream(spark, src, TELEMETRY_SCHEMA), out, checkpoint)
     q.awaitTermination()
     assert q.exception() is None
 
@@ -120,7 +119,7 @@ def test_stream_features_match_brute_force_over_batches_and_restart(spark, scrat
     _run_features(spark, src, f"{scratch}/out", f"{scratch}/cp")
     # a second start on the same checkpoint finds nothing new and changes nothing
     _run_features(spark, src, f"{scratch}/out", f"{scratch}/cp")
-    _check(rows, spark.read.parquet(f"{scratch}/out").collect())
+    _check(rows, SF.streamed_features(spark, f"{scratch}/out").collect())
 
 
 def test_stream_features_survive_a_restart_mid_stream(spark, scratch):
@@ -133,7 +132,28 @@ def test_stream_features_survive_a_restart_mid_stream(spark, scratch):
     _run_features(spark, f"{src}/*/piece=*", f"{scratch}/out", f"{scratch}/cp")
     _write_pieces(spark, rest, f"{src}/b", 2)
     _run_features(spark, f"{src}/*/piece=*", f"{scratch}/out", f"{scratch}/cp")
-    _check(rows, spark.read.parquet(f"{scratch}/out").collect())
+    _check(rows, SF.streamed_features(spark, f"{scratch}/out").collect())
+
+
+def test_ids_past_the_redelivery_bound_are_not_looked_up(spark, scratch):
+    def reading(rid, hours, cycle, unit=1):
+        return rid, T0 + dt.timedelta(hours=hours), unit, cycle, [float(cycle)] * len(MODEL_SENSORS)
+
+    kept = Snapshots()
+    old, young = reading(1, 0, 1), reading(2, 20, 2)
+    batches = [
+        [old, young],
+        [reading(3, 21, 3), young],  # a copy within the bound
+        [reading(4, 22, 4), old, reading(5, 1, 1)],  # a copy long past it, and an old reading that is new
+        [reading(6, 23, 5)],
+    ]
+    for replay in range(2):
+        for k, rows in enumerate(batches[replay * 3:], replay * 3):
+            SF.feature_batch(_to_df(spark, rows), k, scratch, kept, dt.timedelta(hours=6))
+    got = sorted((r.id, r.late) for r in SF.streamed_features(spark, scratch).collect())
+    assert got == [(1, False), (1, True), (2, False), (3, False), (4, False), (5, True), (6, False)]
+    # Only the snapshots that the next batch or a replay of the last one reads are left.
+    assert sorted(child_names(spark, f"{scratch}/frames")) == ["batch_id=2", "batch_id=3"]
 
 
 def test_score_batch_replay_is_idempotent(spark, scratch):
@@ -245,7 +265,10 @@ def test_reporting_gaps_do_not_depend_on_the_order_of_arrival(spark, scratch):
     hours = [0, 6, 12.5, 13, 30, 31]  # made-up reports of unit 1; unit 2 falls silent after its only one
     rows = [(T0 + dt.timedelta(hours=h), 1) for h in hours] + [(T0 + dt.timedelta(hours=20), 2)]
     for name, batches in {"in order": [rows], "mixed": [rows[3::2], rows[:1], [*rows[1:3], rows[4], rows[6], rows[0]]]}.items():
+        kept = Snapshots()
         for k, batch in enumerate(batches):
-            SG.reporting_batch(spark.createDataFrame(batch, "timestamp timestamp_ntz, unit_number int"), k, f"{scratch}/{name}")
+            for _ in range(2):  # a replay changes nothing
+                SG.reporting_batch(spark.createDataFrame(batch, "timestamp timestamp_ntz, unit_number int"), k, f"{scratch}/{name}", kept=kept)
+        assert len(child_names(spark, f"{scratch}/{name}/summary")) == min(2, len(batches))
         got = sorted((r.unit_number, (r.silent_from - T0).total_seconds() / 3600, r.silent_until is None, r.hours) for r in SG.reporting_gaps(spark, f"{scratch}/{name}").collect())
         assert got == [(1, 6, False, 6.5), (1, 13, False, 17), (2, 20, True, 11)]
