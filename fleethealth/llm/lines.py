@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -60,38 +60,28 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found).groupBy("id", "copy", "pos").agg(F.max("lines").alias("lines"))
 
 
-def merged(runs: Column) -> Column:
-    """A document's overlapping runs (``pos``, ``lines``) as one run each, in order."""
-
-    def add(so_far: Column, run: Column) -> Column:
-        last = F.try_element_at(so_far, F.lit(-1))
-        end = last["pos"] + last["lines"]
-        longer = F.struct(last["pos"].alias("pos"), (F.greatest(end, run["pos"] + run["lines"]) - last["pos"]).alias("lines"))
-        overlaps = F.coalesce(run["pos"] < end, F.lit(False))
-        return F.when(overlaps, F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer))).otherwise(F.concat(so_far, F.array(run)))
-
-    return F.aggregate(F.array_sort(runs), F.array().cast("array<struct<pos:int,lines:int>>"), add)
+def merged(runs: DataFrame) -> DataFrame:
+    """A document's overlapping runs (``pos``, ``lines``) as one run each."""
+    order = Window.partitionBy("id", "copy").orderBy("pos")
+    reached = F.max(F.col("pos") + F.col("lines")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.withColumn("starts", F.coalesce(F.col("pos") >= reached, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("run", F.sum("starts").over(order))
+    return numbered.groupBy("id", "copy", "run").agg(F.min("pos").alias("pos"), (F.max(F.col("pos") + F.col("lines")) - F.min("pos")).alias("lines"))
 
 
 def delete_runs(data: bytes, runs: list[tuple[int, int]], min_words: int) -> dict:
     """Delete runs of lines, given by first line and length, where they have ``min_words`` words.
 
-    Overlapping runs count as one. Lines without a word inside a deleted run go with it.
+    Runs don't overlap. Lines without a word inside a deleted run go with it.
     """
     lines = data.split(b"\n")
     worded = [k for k, line in enumerate(lines) if line.strip()]
-    merged: list[list[int]] = []
-    for first, n in sorted(runs):
-        if merged and first < merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], first + n)
-        else:
-            merged.append([first, first + n])
     gone: set[int] = set()
     removed = 0
-    for first, end in merged:
-        if sum(len(plain_words(lines[k])) for k in worded[first:end]) >= min_words:
-            gone.update(range(worded[first], worded[end - 1] + 1))
-            removed += end - first
+    for first, n in runs:
+        if sum(len(plain_words(lines[k])) for k in worded[first : first + n]) >= min_words:
+            gone.update(range(worded[first], worded[first + n - 1] + 1))
+            removed += n
     kept = b"\n".join(line for k, line in enumerate(lines) if k not in gone)
     return {"n_lines": len(worded), "n_removed": removed, "text": kept.decode("utf-8", "replace")}
 
@@ -115,7 +105,7 @@ def clean_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
             )
 
     rows = identified(docs)
-    runs = repeated_lines(rows).groupBy("id", "copy").agg(merged(F.collect_list(F.struct("pos", "lines"))).alias("runs"))
+    runs = merged(repeated_lines(rows)).groupBy("id", "copy").agg(F.collect_list(F.struct("pos", "lines")).alias("runs"))
     runs = written(runs.withColumnsRenamed({"id": "of", "copy": "of_copy"}), "line_runs")
     marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
     return marked.select("document", cleaned(utf8(F.col("text")), "runs").alias("cleaned"))

@@ -42,6 +42,8 @@ ISSUER_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 _MOST_STRINGS = 64
+#: Matches of one text whose findings are gathered together.
+_BLOCK = 256
 
 
 def _runs(tree) -> list[set[str] | None]:
@@ -130,11 +132,23 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        found = F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")))
+        found = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         long_enough = F.coalesce(F.char_length(part["value"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
 
-    return F.when(F.regexp(text, pattern), F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])).otherwise(none)
+    def in_block(before: Column, block: Column) -> Column:
+        """Walk over one block of matches. Its findings are kept apart, so a long list is never copied for each match."""
+        walked = F.aggregate(block, F.struct(before["at"].alias("at"), none.alias("found")), step)
+        return F.struct(walked["at"].alias("at"), F.concat(before["blocks"], F.array(walked["found"])).alias("blocks"))
+
+    def walk(parts: Column) -> Column:
+        """``parts`` is a variable here, so the text is searched once and not again for every block."""
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _BLOCK).cast("int"))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,order:int,end:int,kind:string>>>").alias("blocks"))
+        step_over = lambda state, k: in_block(state, F.slice(parts, k * _BLOCK + 1, F.lit(_BLOCK)))
+        return F.aggregate(numbers, empty, step_over, lambda state: F.flatten(state["blocks"]))
+
+    return F.when(F.regexp(text, pattern), F.get(F.transform(F.array(parts), walk), F.lit(0))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + ISSUER_RULES) -> DataFrame:

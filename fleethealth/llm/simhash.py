@@ -148,4 +148,7 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     firsts = _rooted(hashed, F.min(place), max_distance).groupBy("root").agg(F.min("first").alias("kept"))
     kept = firsts.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash == kept["kept_hash"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    firsts = docs.join(kept, same, "left_semi")
+    # Only rows alike in id and text can be left twice; texts are shuffled again only if there are any.
+    alike = hashed.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count() > 0
+    return firsts.dropDuplicates(["doc_id", "text"]) if alike else firsts

@@ -34,16 +34,18 @@ _DDL = (
 )
 
 
-def with_originals(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
+def with_originals(pages: DataFrame, least_bytes: int = 100, captured: str | None = None) -> DataFrame:
     """Pages as ``page_id``, ``url``, ``captured``, ``payload``, its ``bytes`` and ``digest``, and ``original``.
 
     ``original`` is the smallest id among pages with an equal payload of ``least_bytes`` or more; it is
-    null on that page itself and on pages without equals. Null html is an empty payload. Pages without
-    a ``captured`` column are dated by their ids, one second each from the start of 2000.
+    null on that page itself and on pages without equals. Null html is an empty payload. ``captured``
+    names the column that has the time of capture. Where it is null, and without such a column, pages
+    are dated by their ids, one second each from the start of 2000.
     """
-    captured = F.col("captured") if "captured" in pages.columns else F.timestamp_seconds(F.lit(946_684_800) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1_000_000_000)))
+    by_id = F.timestamp_seconds(F.lit(946_684_800) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1_000_000_000)))
+    time = F.coalesce(F.col(captured).cast("timestamp"), by_id) if captured else by_id
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    rows = pages.select("page_id", "url", captured.alias("captured"), payload.alias("payload")).withColumns(
+    rows = pages.select("page_id", "url", time.alias("captured"), payload.alias("payload")).withColumns(
         {"bytes": F.octet_length("payload").cast("long"), "digest": F.sha2(F.col("payload").cast("binary"), 256)}
     )
     equals = (
@@ -62,9 +64,9 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), clean, F.lit("\r\n")), F.lit(""))
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000) -> None:
-    """Write one WARC record per page to compressed files under ``path``."""
-    rows = with_originals(pages)
+def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000, captured: str | None = None) -> None:
+    """Write one WARC record per page to compressed files under ``path``, dated by the column ``captured``."""
+    rows = with_originals(pages, captured=captured)
     revisit = F.col("original").isNotNull()
     response = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(END),

@@ -26,6 +26,13 @@ def test_pages_come_back_from_the_archives(spark, scratch):
     assert [(r.url_key, r.captured) for r in got] == sorted((r.url_key, r.captured) for r in got)
 
 
+def test_capture_times_come_from_the_named_column_only(spark, scratch):
+    rows = spark.sql("select id page_id, 'http://a.example' url, 'x' html, 'not a time' captured, if(id = 1, null, timestamp'2020-01-01') seen from range(3)")
+    for name, column, years in (("by id", None, [2000, 2000, 2000]), ("by column", "seen", [2000, 2020, 2020])):
+        warc.write_archives(rows, f"{scratch}/{name}", captured=column)
+        assert sorted(r.captured.year for r in warc.capture_history(spark, f"{scratch}/{name}").collect()) == years
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 5, 8])
 def test_loser_tree_merges_any_number_of_runs(k):
     capture = lambda: {"url_key": RNG.choice("abc"), "captured": RNG.randrange(9), "page_id": RNG.choice([None, 1, 2]), "archive": "x", "offset": RNG.randrange(99)}
