@@ -39,12 +39,15 @@ def with_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def healthy_baseline(history: DataFrame, horizon: int = FAILURE_HORIZON) -> DataFrame:
+    """The baseline of rows with more than ``horizon`` cycles left."""
+    return baseline_of(at_operating_point(remaining_useful_life(history).filter(F.col("rul") > horizon)))
+
+
+def baseline_of(healthy: DataFrame) -> DataFrame:
     """Per operating point, an array with each sensor's mean, deviation and whether it varies.
 
-    Taken over rows with more than ``horizon`` cycles left, repeated rows included. There are as many
-    rows as operating points.
+    Repeated rows count each time. There are as many rows as operating points.
     """
-    healthy = at_operating_point(remaining_useful_life(history).filter(F.col("rul") > horizon))
     stats = []
     for k in SENSORS:
         v = _finite(f"sensor_{k}")
@@ -52,6 +55,12 @@ def healthy_baseline(history: DataFrame, horizon: int = FAILURE_HORIZON) -> Data
     return healthy.groupBy(*POINT).agg(F.array(*stats).alias("_baseline"))
 
 
+def deviation(sensor: int) -> Column:
+    """A sensor's deviations from its baseline; NULL without a value, or where it never varied."""
+    base = F.element_at("_baseline", sensor)
+    return F.when(base["varies"], (_finite(f"sensor_{sensor}") - base["mean"]) / base["std"])
+
+
 def sensor_anomalies(telemetry: DataFrame, history: DataFrame, deviations: float = 3.0) -> DataFrame:
     """One row per reading and sensor whose value lies over ``deviations`` from its point's mean.
 

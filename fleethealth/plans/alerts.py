@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleethealth import session
 from fleethealth.operators import alerts as A
+from fleethealth.operators.asof import machine_state_at
+from fleethealth.schemas import CHART_SENSORS
 from fleethealth.sources.tables import read_table
 
 
@@ -110,3 +112,20 @@ SELECT unit_number, min(timestamp) AS started_at, max(timestamp) AS ended_at, co
   count(*) FILTER (WHERE NOT resolved AND id NOT IN (SELECT alert_id FROM alert_resolutions)) AS open_alerts
 FROM g GROUP BY unit_number, n
 """
+
+
+def machine_state_at_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each machine was doing when an alert was raised: its last reading and prediction up to then."""
+    tables = (read_table(spark, tables_dir, name) for name in ("telemetry_logs", "prediction_logs"))
+    return machine_state_at(_alerts(spark, tables_dir), *tables, sensors=CHART_SENSORS)
+
+
+MACHINE_STATE_AT_ALERTS_SQL = """
+WITH r AS (SELECT a.id AS alert_id, arg_max(t, (t.timestamp, t.id)) AS t FROM alerts a JOIN telemetry_logs t ON t.unit_number = a.unit_number AND t.timestamp <= a.timestamp GROUP BY a.id),
+p AS (SELECT a.id AS alert_id, arg_max(p.failure_probability, (p.timestamp, p.id)) AS failure_probability
+      FROM alerts a JOIN prediction_logs p ON p.unit_number = a.unit_number AND p.timestamp <= a.timestamp GROUP BY a.id)
+SELECT a.id AS alert_id, a.unit_number, a.timestamp AS raised_at, t.id AS reading_id, t.time_in_cycles,
+  CAST(epoch_us(a.timestamp) - epoch_us(t.timestamp) AS DOUBLE) / 1000000 AS reading_age_seconds,
+  t.sensor_2, t.sensor_4, t.sensor_11, t.sensor_12, failure_probability
+FROM alerts a LEFT JOIN r ON a.id = r.alert_id LEFT JOIN p ON a.id = p.alert_id
+"""

@@ -16,6 +16,7 @@ from fleethealth.operators import history as HI
 from fleethealth.operators import kpis as K
 from fleethealth.operators import reports as R
 from fleethealth.operators.alerts import risk_status_of
+from fleethealth.operators.survival import survival_curve
 from fleethealth.sources.tables import read_table
 from fleethealth.schemas import UNIT, WARNING_THRESHOLD
 
@@ -304,3 +305,19 @@ SENSOR_TRENDS_SQL = " UNION ALL ".join(
     f"FROM telemetry_logs WHERE time_in_cycles IS NOT NULL"
     for s in ("sensor_2", "sensor_4", "sensor_11", "sensor_12")
 )
+
+
+def fleet_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of machines still running after each number of cycles; live machines are unfinished lives."""
+    session.configure(spark)
+    return survival_curve(read_table(spark, tables_dir, "run_history"), read_table(spark, tables_dir, "telemetry_logs"))
+
+
+FLEET_SURVIVAL_CURVE_SQL = """
+WITH e AS (SELECT max(time_in_cycles) AS cycle, 1 AS failed FROM run_history GROUP BY dataset, unit_number
+           UNION ALL SELECT max(time_in_cycles), 0 FROM telemetry_logs GROUP BY unit_number),
+c AS (SELECT cycle, CAST(sum(failed) AS BIGINT) AS failures, (SELECT count(*) FROM e x WHERE x.cycle >= e.cycle) AS at_risk FROM e WHERE cycle IS NOT NULL GROUP BY cycle),
+s AS (SELECT *, product(1 - failures / at_risk) OVER w AS survival, sum(failures / nullif(at_risk * (at_risk - failures), 0)) OVER w AS v
+      FROM c WHERE failures > 0 WINDOW w AS (ORDER BY cycle))
+SELECT CAST(cycle AS INTEGER) AS cycle, at_risk, failures, survival, CASE WHEN survival > 0 THEN survival * sqrt(v) END AS standard_error FROM s
+"""

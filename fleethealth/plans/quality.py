@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleethealth import session
 from fleethealth.operators import quality as Q
 from fleethealth.operators.anomalies import sensor_anomalies as sensor_anomalies_of
+from fleethealth.operators.onset import drift_onset
 from fleethealth.sources import feed as FD
 from fleethealth.sources.tables import read_table
 
@@ -184,3 +185,8 @@ SELECT id, unit_number, time_in_cycles, CAST(replace(sensor, 'sensor_', '') AS I
 FROM t JOIN b USING (p, q, sensor)
 WHERE isfinite(v) AND CASE WHEN low < high THEN abs(v - mean) > 3 * std ELSE v <> low END
 """
+
+
+def sensor_drift_onset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sensor of each live machine began to drift from its healthy level, and when that showed."""
+    return drift_onset(_t(spark, tables_dir, "telemetry_logs"), read_table(spark, tables_dir, "run_history"))
