@@ -24,7 +24,7 @@ from fleethealth.streaming.sinks import Snapshots, file_stream, last_snapshot, r
 SOURCE = "_source"
 
 
-def _envelope(streams: dict[str, DataFrame]) -> DataFrame:
+def envelope(streams: dict[str, DataFrame]) -> DataFrame:
     """Union differently shaped streams into one, tagging each row with its source name."""
     merged = None
     for name, df in streams.items():
@@ -115,7 +115,7 @@ def stream_machine_health(spark: SparkSession, sources: dict[str, str], out: str
     """Keep the machine health summary current from file streams of the three logs."""
     streams = {name: file_stream(spark, sources[name], HEALTH_SOURCES[name], max_files) for name in HEALTH_SOURCES}
     kept = Snapshots()
-    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: health_batch(df, bid, out, kept)).option(
+    writer = envelope(streams).writeStream.foreachBatch(lambda df, bid: health_batch(df, bid, out, kept)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -155,7 +155,7 @@ def stream_open_alert_counts(spark: SparkSession, sources: dict[str, str], out:
     """Keep open and total alerts per unit current from streams of alerts and resolution actions."""
     streams = {name: file_stream(spark, sources[name], ALERT_SOURCES[name], max_files) for name in ALERT_SOURCES}
     kept = Snapshots()
-    writer = _envelope(streams).writeStream.foreachBatch(lambda df, bid: alert_count_batch(df, bid, out, kept)).option(
+    writer = envelope(streams).writeStream.foreachBatch(lambda df, bid: alert_count_batch(df, bid, out, kept)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -14,6 +14,7 @@ from fleethealth.streaming import features as SF
 from fleethealth.streaming import gaps as SG
 from fleethealth.streaming import scoring as SS
 from fleethealth.streaming import summaries as SM
+from fleethealth.streaming import unscored as SU
 from fleethealth.streaming.sinks import Snapshots, file_stream
 from fleethealth.sources.logs import child_names
 from fleethealth.sources.tables import read_table
@@ -272,3 +273,20 @@ def test_reporting_gaps_do_not_depend_on_the_order_of_arrival(spark, scratch):
         assert len(child_names(spark, f"{scratch}/{name}/summary")) == min(2, len(batches))
         got = sorted((r.unit_number, (r.silent_from - T0).total_seconds() / 3600, r.silent_until is None, r.hours) for r in SG.reporting_gaps(spark, f"{scratch}/{name}").collect())
         assert got == [(1, 6, False, 6.5), (1, 13, False, 17), (2, 20, True, 11)]
+
+
+@pytest.mark.parametrize("ahead", ["readings", "predictions", "neither"])
+def test_unscored_readings_do_not_depend_on_which_stream_runs_ahead(spark, scratch, ahead):
+    # Made up: minutes of readings by id, and of predictions by the id of their reading.
+    readings = [(1, 0), (2, 5), (3, 20), (4, 40), (4, 40), (5, 60), (6, 61), (7, 75), (8, 80)]
+    predictions = [(1, 10), (2, 16), (3, 25), (None, 30), (99, 31), (5, 49), (6, 51), (4, 52), (8, 81)]
+    rows = [("telemetry_logs", i, 1, i, None, t) for i, t in readings] + [("prediction_logs", None, None, None, i, t) for i, t in predictions]
+    delay = {"readings": {"prediction_logs": 45}, "predictions": {"telemetry_logs": 45}}.get(ahead, {})
+    kept = Snapshots()
+    for k in range(7):
+        part = [(*r[:-1], T0 + dt.timedelta(minutes=r[-1])) for r in rows if (r[-1] + delay.get(r[0], 0)) // 20 == k]
+        batch = spark.createDataFrame(part, f"{SM.SOURCE} string, id long, unit_number int, time_in_cycles int, telemetry_id long, timestamp timestamp_ntz")
+        for _ in range(2):
+            SU.unscored_batch(batch, k, scratch, kept)
+    got = sorted((r.id, (r.timestamp - T0).total_seconds() / 60) for r in SU.unscored_readings(spark, scratch).collect())
+    assert got == [(2, 5), (4, 40), (5, 60)]
