@@ -107,7 +107,7 @@ def clean_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     rows = identified(docs)
     runs = merged(repeated_lines(rows)).groupBy("id", "copy").agg(F.collect_list(F.struct("pos", "lines")).alias("runs"))
     runs = written(runs.withColumnsRenamed({"id": "of", "copy": "of_copy"}), "line_runs")
-    marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
+    marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left", entries=F.size("runs"))
     return marked.select("document", cleaned(utf8(F.col("text")), "runs").alias("cleaned"))
 
 

@@ -134,7 +134,7 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
 
     same = (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy"))
     named = named.withColumnsRenamed({"id": "of", "copy": "of_copy"})
-    found = looked_up(rows, named, same, "inner", broadcast_rows=200_000).select("id", "copy", F.explode(_windows("data", "phrases")).alias("w"))
+    found = looked_up(rows, named, same, "inner", broadcast_rows=200_000, entries=F.size("phrases")).select("id", "copy", F.explode(_windows("data", "phrases")).alias("w"))
     windows = written(found.select("id", "copy", "w.hash", "w.start"), "windows")
     first = windows.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash", "low")
     later = windows.join(first, "hash").where(F.col("id") > F.col("low")).select("id", "copy", "start")
@@ -156,5 +156,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = identified(docs).withColumn("data", utf8(F.col("text"))).drop("text", "document")
     runs = repeated_runs(rows.select("id", "copy", "data")).withColumnsRenamed({"id": "of", "copy": "of_copy"})
-    marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
+    marked = looked_up(rows, runs, (F.col("id") == F.col("of")) & (F.col("copy") == F.col("of_copy")), "left", entries=F.size("runs"))
     return marked.select("doc_id", _stripped("data", "runs").alias("s")).select("doc_id", "s.*")

@@ -12,6 +12,8 @@ from fleethealth import session
 
 #: Rows that Python takes at once. Texts can be long, so a batch must hold far fewer than the default.
 BATCH_ROWS = 1000
+#: Array elements, of 8 bytes each, that a table sent to every executor may have.
+BROADCAST_ENTRIES = 10_000_000
 
 
 def prepare(spark: SparkSession) -> None:
@@ -43,12 +45,16 @@ def documents(spark: SparkSession, tables_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def looked_up(df: DataFrame, table: DataFrame, on: Column, how: str, broadcast_rows: int = 500_000) -> DataFrame:
-    """Join ``df`` with a written table, which is sent to every executor only if its row count allows it.
+def looked_up(df: DataFrame, table: DataFrame, on: Column, how: str, broadcast_rows: int = 500_000, entries: Column | None = None) -> DataFrame:
+    """Join ``df`` with a written table, which is sent to every executor only if its size allows it.
 
-    A larger table is joined by shuffling both sides, where adaptive execution splits hot keys.
+    Where rows hold arrays, ``entries`` counts a row's elements, and all rows together may have
+    ``BROADCAST_ENTRIES``. A larger table is joined by shuffling both sides, where adaptive execution
+    splits hot keys.
     """
     small = table.limit(broadcast_rows + 1).count() <= broadcast_rows
+    if small and entries is not None:
+        small = (table.agg(F.sum(entries)).first()[0] or 0) <= BROADCAST_ENTRIES
     return df.join(F.broadcast(table) if small else table, on, how)
 
 
