@@ -11,6 +11,7 @@ import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from io import BufferedReader, BytesIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -109,29 +110,40 @@ def _page(uri: str | None) -> int | None:
     return int(name) if name else None
 
 
-def read_archive(name: str, content: bytes) -> list[dict]:
-    """The captures of one archive; payloads are measured and digested as they stand in it."""
-    data, at, captures = gzip.decompress(content) if content else b"", 0, []
-    while at < len(data):
-        body = data.index(b"\r\n\r\n", at) + 4
-        fields = _headers(data[at : body - 4])
-        end = body + int(fields["Content-Length"])
-        if data[end : end + 4] != b"\r\n\r\n":
-            raise ValueError(f"{name}: the record at {at} doesn't end where its length says")
-        start = data.index(b"\r\n\r\n", body, end) + 4
-        payload, revisit = data[start:end], fields["WARC-Type"] == "revisit"
-        captures.append(
-            {
+def _head(archive: BufferedReader) -> bytes:
+    """The lines up to a blank one, which is included; nothing at the end of the archive."""
+    lines = []
+    for line in archive:
+        lines.append(line)
+        if line == b"\r\n":
+            break
+    return b"".join(lines)
+
+
+def read_archive(name: str, content: bytes) -> Iterator[dict]:
+    """The captures of one archive; payloads are measured and digested as they stand in it.
+
+    The archive is unpacked record by record, so memory follows its largest record. ``offset`` is the
+    record's place in the unpacked archive.
+    """
+    with BufferedReader(gzip.GzipFile(fileobj=BytesIO(content))) as archive:
+        at = 0
+        while head := _head(archive):
+            fields = _headers(head[:-4])
+            response = archive.read(int(fields["Content-Length"]))
+            if archive.read(4) != END.encode():
+                raise ValueError(f"{name}: the record at {at} doesn't end where its length says")
+            start = response.index(b"\r\n\r\n") + 4
+            payload, revisit = memoryview(response)[start:], fields["WARC-Type"] == "revisit"
+            yield {
                 "url_key": url_key(fields.get("WARC-Target-URI")), "url": fields.get("WARC-Target-URI"),
                 "captured": datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc),
                 "page_id": _page(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-                "payload_bytes": int(_headers(data[body : start - 4])["Content-Length"]) if revisit else len(payload),
+                "payload_bytes": int(_headers(response[: start - 4])["Content-Length"]) if revisit else len(payload),
                 "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
                 "refers_to": _page(fields.get("WARC-Refers-To")), "archive": name, "offset": at,
             }
-        )
-        at = end + 4
-    return captures
+            at += len(head) + len(response) + 4
 
 
 def _sort_key(capture: dict) -> tuple:

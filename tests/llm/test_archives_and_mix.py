@@ -1,8 +1,10 @@
 """Exact round trips through web archives, and word budgets of source mixes."""
 
+import gzip
 import hashlib
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +35,17 @@ def test_capture_times_come_from_the_named_column_only(spark, scratch):
         assert sorted(r.captured.year for r in warc.capture_history(spark, f"{scratch}/{name}").collect()) == years
 
 
+def test_records_stand_at_their_offsets_and_broken_archives_are_refused(spark, scratch):
+    pages = spark.sql("select id page_id, 'http://a.example' url, repeat('é\\r\\n', 60 * cast(id as int)) html from range(4)").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/archives")
+    (path,) = Path(f"{scratch}/archives").glob("*.gz")
+    captures, whole = list(warc.read_archive("x", path.read_bytes())), gzip.decompress(path.read_bytes())
+    assert len(captures) == 4 and all(f"<urn:page:{c['page_id']}>" in whole[c["offset"] :].decode().split("\r\n")[2] for c in captures)
+    with pytest.raises(ValueError):
+        list(warc.read_archive("x", gzip.compress(whole[:-30])))
+    assert list(warc.read_archive("x", b"")) == []
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 5, 8])
 def test_loser_tree_merges_any_number_of_runs(k):
     capture = lambda: {"url_key": RNG.choice("abc"), "captured": RNG.randrange(9), "page_id": RNG.choice([None, 1, 2]), "archive": "x", "offset": RNG.randrange(99)}
