@@ -16,9 +16,10 @@ from fleethealth.operators import history as HI
 from fleethealth.operators import kpis as K
 from fleethealth.operators import reports as R
 from fleethealth.operators.alerts import risk_status_of
+from fleethealth.operators.similar import similar_past_failures as nearest_failures
 from fleethealth.operators.survival import survival_curve
 from fleethealth.sources.tables import read_table
-from fleethealth.schemas import UNIT, WARNING_THRESHOLD
+from fleethealth.schemas import MODEL_SENSORS, UNIT, WARNING_THRESHOLD
 
 SUMMARY_VIEW = "machine_health_summary"
 
@@ -321,3 +322,32 @@ s AS (SELECT *, product(1 - failures / at_risk) OVER w AS survival, sum(failures
       FROM c WHERE failures > 0 WINDOW w AS (ORDER BY cycle))
 SELECT CAST(cycle AS INTEGER) AS cycle, at_risk, failures, survival, CASE WHEN survival > 0 THEN survival * sqrt(v) END AS standard_error FROM s
 """
+
+
+def similar_past_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The past failures nearest to each live machine's last readings, and the life those machines had left."""
+    session.configure(spark)
+    return nearest_failures(read_table(spark, tables_dir, "telemetry_logs"), read_table(spark, tables_dir, "run_history"))
+
+
+_SENSORS_SQL = ", ".join(MODEL_SENSORS)
+SIMILAR_PAST_FAILURES_SQL = f"""
+WITH h AS (SELECT *, max(time_in_cycles) OVER (PARTITION BY dataset, unit_number) AS last,
+             CASE WHEN isfinite(op_setting_1) AND isfinite(op_setting_3) THEN [round(op_setting_1), round(op_setting_3)] END AS p FROM run_history),
+hv AS (FROM (SELECT dataset, unit_number, time_in_cycles, last, p, {_SENSORS_SQL} FROM h) UNPIVOT INCLUDE NULLS (v FOR sensor IN ({_SENSORS_SQL}))),
+b AS (SELECT p, sensor, avg(v) AS mean, stddev_pop(v) AS std FROM hv
+      WHERE last - time_in_cycles > 30 AND p IS NOT NULL AND isfinite(v) GROUP BY ALL HAVING min(v) < max(v)),
+hz AS (SELECT dataset, unit_number, time_in_cycles, last, sensor, avg(CASE WHEN isfinite(v) THEN (v - mean) / std END) OVER
+         (PARTITION BY dataset, unit_number, sensor ORDER BY time_in_cycles RANGE BETWEEN 9 PRECEDING AND CURRENT ROW) AS z FROM hv LEFT JOIN b USING (p, sensor)),
+past AS MATERIALIZED (SELECT dataset, unit_number AS past_unit, time_in_cycles AS cycle, last, list(z ORDER BY sensor) AS pattern
+         FROM (SELECT DISTINCT ON (dataset, unit_number, time_in_cycles, sensor) * FROM hz) GROUP BY ALL HAVING count(z) = 12),
+t AS (SELECT DISTINCT ON (id) *, [round(op_setting_1), round(op_setting_3)] AS p FROM telemetry_logs
+      JOIN (SELECT unit_number, max(time_in_cycles) AS last FROM telemetry_logs GROUP BY unit_number) USING (unit_number)
+      WHERE time_in_cycles > last - 10 AND isfinite(op_setting_1) AND isfinite(op_setting_3)),
+tz AS (SELECT unit_number, sensor, avg((v - mean) / std) AS z FROM (SELECT unit_number, p, {_SENSORS_SQL} FROM t) UNPIVOT (v FOR sensor IN ({_SENSORS_SQL}))
+       JOIN b USING (p, sensor) WHERE isfinite(v) GROUP BY ALL),
+live AS (SELECT unit_number, list(z ORDER BY sensor) AS pattern FROM tz GROUP BY unit_number HAVING count(*) = 12),
+n AS (SELECT unit_number, dataset, past_unit, any_value(last) AS last, min({{'d': list_distance(live.pattern, past.pattern), 'c': cycle}}) AS m FROM live, past GROUP BY ALL)
+SELECT unit_number, CAST(row_number() OVER w AS INTEGER) AS rank, dataset, past_unit, m.c AS similar_cycle, last - m.c AS remaining_life, m.d AS distance
+FROM n WINDOW w AS (PARTITION BY unit_number ORDER BY m.d, dataset, past_unit) QUALIFY rank <= 5
+"""
