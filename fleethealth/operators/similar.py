@@ -99,7 +99,7 @@ def similar_past_failures(telemetry: DataFrame, history: DataFrame, most: int =
     Equal distances are ranked by dataset and unit. A unit without a full pattern gets no row.
     """
     work_root(telemetry.sparkSession)
-    baseline = healthy_baseline(history)
+    baseline = healthy_baseline(history).checkpoint()
     live = current_patterns(telemetry, baseline, cycles).checkpoint()
     past = past_patterns(history, baseline, cycles).checkpoint()
     blocks, slices = max(1, -(-live.count() // block_units)), max(1, -(-past.count() // slice_patterns))
