@@ -135,5 +135,9 @@ def is_contaminated(found: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """Keep the documents that don't repeat benchmark text; all columns are returned as they came."""
+    """Keep the documents that don't repeat benchmark text; all columns are returned as they came.
+
+    Texts are scanned whole, whatever their length. Repeated rows stay or go together; null and empty
+    texts stay. An empty benchmark keeps everything, and an empty table gives an empty result.
+    """
     return docs.where(~is_contaminated(benchmark_hits(docs["text"], benchmark, window)))

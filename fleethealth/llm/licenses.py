@@ -142,7 +142,8 @@ def licenses(text: Column, index: LicenseIndex) -> Column:
     ``last_word`` are the smallest and largest word number at which one starts, null without any.
     ``labels`` adds the licences whose notices were found to ``base_labels``; both are sorted.
     ``score`` is the share of the best-matched notice's wording that is there, weighted by rarity,
-    and 0.5 at least if a phrase is. Null counts as empty.
+    and 0.5 at least if a phrase is. Null counts as empty. Every row is judged by itself, repeated ones
+    too, over its whole text; the worker holds one text's words at a time. No rows give no result.
     """
 
     @arrow_udf(FOUND)

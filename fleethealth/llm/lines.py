@@ -48,8 +48,10 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     """
     worded = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(PLAIN_WORD))
     once = distinct_documents(rows.select("id", "copy", "text"))
-    lines = once.select("id", "copy", F.posexplode(F.transform(worded, lambda line: F.xxhash64(line))).alias("pos", "line"))
-    suffixes, length, found = _ranked(lines, ["line"]), 1, []
+    # Text is deleted on these hashes, so lines are told apart by two: one of 64 bits would mistake some among billions.
+    hashes = F.transform(worded, lambda line: F.struct(F.xxhash64(line).alias("line"), F.xxhash64(F.lit(1), line).alias("check")))
+    lines = once.select("id", "copy", F.posexplode(hashes).alias("pos", "hashes")).select("id", "copy", "pos", "hashes.*")
+    suffixes, length, found = _ranked(lines, ["line", "check"]), 1, []
     while not suffixes.isEmpty():
         found.append(suffixes.where("later").select("id", "copy", "pos", F.lit(length).alias("lines")))
         following = suffixes.select("id", "copy", (F.col("pos") - length).alias("pos"), F.col("rank").alias("next_rank"))

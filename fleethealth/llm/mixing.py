@@ -105,6 +105,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
     """The documents that the mix takes, with ``taken`` words each; above a document's size it repeats.
 
     All columns are returned as they came, but for one already named ``taken``, which is replaced.
+    Texts are measured whole, null ones as empty. An empty table gives an empty result.
     """
     cuts = source_cuts(written(sized_documents(docs), "mix_sizes"), weights, share, most_epochs)
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "source", word_count(docs["text"]).alias("size"), random_key(docs).alias("key"))

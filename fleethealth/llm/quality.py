@@ -126,7 +126,8 @@ def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Returns ``doc_id``, the counts, ``score``, ``base_failed`` (under 50 words, or over half of the
     words in repeated three-word windows) and ``kept`` (it didn't fail and its score reaches the
-    model's threshold). Null texts have no words. Only ``doc_id`` and ``text`` are read.
+    model's threshold). Null texts have no words. Only ``doc_id`` and ``text`` are read, the texts whole.
+    Every row is judged by itself, repeated ones alike. An empty table gives an empty result.
     """
     counted = docs.select("doc_id", quality(utf8(docs["text"]), model).alias("q")).select("doc_id", "q.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -5,8 +5,7 @@ Everything here is built of DataFrame functions; texts never leave the JVM.
 
 from __future__ import annotations
 
-import re._constants as op
-import re._parser as parser
+import re
 from dataclasses import dataclass
 from itertools import product
 
@@ -46,36 +45,55 @@ _MOST_STRINGS = 64
 _BLOCK = 256
 
 
-def _runs(tree) -> list[set[str] | None]:
-    """What a pattern's parts must spell, in order: a set of possible strings, or None for anything."""
-    runs: list[set[str] | None] = []
-    for kind, value in tree:
-        if kind is op.LITERAL:
-            runs.append({chr(value).lower()})
-        elif kind is op.SUBPATTERN:
-            runs += _runs(value[-1])
-        elif kind is op.IN and all(k is op.LITERAL for k, _ in value):
-            runs.append({chr(v).lower() for _, v in value})
-        elif kind is op.BRANCH:
-            whole = [_whole(branch) for branch in value[1]]
-            runs.append(None if None in whole else set().union(*whole))
-        elif kind is op.MAX_REPEAT and value[:2] == (0, 1):
-            once = _whole(value[2])
-            runs.append(None if once is None else once | {""})
-        else:
-            runs.append(None)
-    return runs
+#: The parts of a pattern: groups, alternatives, repetitions, classes, escapes and single characters.
+_PART = re.compile(r"\((?:\?\w*:)?|[)|]|[?*+]|\{[\d,]+\}|\[\^?\]?(?:\\.|[^\]\\])*\]|\\x[0-9a-fA-F]{2}|\\.|[^\\]", re.DOTALL)
+
 
+def _spelled(part: str) -> set[str] | None:
+    """The lower-cased characters that a class, an escape or a character allows, or None for too many to tell."""
+    if part.startswith("\\x"):
+        return {chr(int(part[2:], 16)).lower()}
+    if part[0] == "\\":
+        return None if part[1].isalnum() else {part[1]}
+    if part[0] == "[" and len(part) > 1:
+        listed = part[1:-1]
+        return None if listed[0] == "^" or "\\" in listed or "-" in listed[1:-1] else set(listed.lower())
+    return None if part in ".^$" else {part.lower()}
 
-def _whole(tree) -> set[str] | None:
+
+def _joined(runs: list[set[str] | None]) -> set[str] | None:
+    """What parts spell one after the other, or None for anything or too many strings."""
     strings = {""}
-    for run in _runs(tree):
+    for run in runs:
         if run is None or len(strings) * len(run) > _MOST_STRINGS:
             return None
         strings = {a + b for a, b in product(strings, run)}
     return strings
 
 
+def _runs(parts: list[str]) -> list[set[str] | None]:
+    """What a group's parts must spell, in order: a set of possible strings, or None for anything.
+
+    ``parts`` are taken from the list up to the end of the group.
+    """
+    branches: list[list[set[str] | None]] = [[]]
+    while parts and (part := parts.pop(0)) != ")":
+        if part == "|":
+            branches.append([])
+            continue
+        if part[0] == "(" and parts[:1] == ["?"]:
+            raise ValueError("patterns can't look around or name groups")
+        found = _runs(parts) if part[0] == "(" else [_spelled(part)]
+        if parts and (parts[0] in ("?", "*", "+") or parts[0][0] == "{" and len(parts[0]) > 1):
+            once = _joined(found)
+            found = [once | {""} if parts.pop(0) == "?" and once is not None else None]
+        branches[-1] += found
+    if len(branches) == 1:
+        return branches[0]
+    whole = [_joined(branch) for branch in branches]
+    return [None if None in whole else set().union(*whole)]
+
+
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """The alternatives of which a lower-cased text must meet one to match, each a set of trigrams.
 
@@ -83,7 +101,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     is longest gives the query. No alternatives means that the pattern demands no trigram.
     """
     stretches: list[set[str]] = [{""}]
-    for run in _runs(parser.parse(pattern)):
+    for run in _runs(_PART.findall(pattern)):
         if run is None:
             stretches.append({""})
         elif len(stretches[-1]) * len(run) <= _MOST_STRINGS:
@@ -158,7 +176,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + ISSUER_
     and then by the order of the rules, for every row of ``docs``. Only ``doc_id`` and ``text`` are
     read; null texts count as empty. Rules without mandatory trigrams scan every text; the others
     scan only the texts that the trigram index names. Rows are known to the index by a hash of id
-    and text, so rows that share an id keep their own findings.
+    and text, so rows that share an id keep their own findings. Texts are searched whole; a long one
+    with many matches takes time in proportion. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))

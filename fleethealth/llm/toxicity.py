@@ -196,6 +196,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Keep documents scored below ``threshold``; all columns are returned as they came."""
+    """Keep documents scored below ``threshold``; all columns are returned as they came.
+
+    Whole texts are scored, whatever their length, and repeated rows alike. An empty table gives an
+    empty result; without labels, all documents get one low score and stay.
+    """
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
     return docs.where(toxicity(docs["text"], model) < threshold)

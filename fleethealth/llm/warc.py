@@ -1,7 +1,8 @@
 """Web archives: writing pages as WARC records, reading them back, and one index over all archives.
 
-Archives are written by Spark's text writer: a record is a row of text, and the blank lines that end
-a record are the writer's line separator. Files are compressed and hold a bounded number of records.
+Every record is compressed by itself, so that one can be read from its offset without unpacking what
+stands before it. Spark's text writer puts the compressed records into files of a bounded number, with
+an empty compressed member, which unpacks to nothing, where it would end a line.
 A page whose content was archived before becomes a revisit record, which refers to the first one.
 """
 
@@ -9,18 +10,26 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from io import BufferedReader, BytesIO
+from io import BytesIO
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 from fleethealth.llm.storage import looked_up, written
+from fleethealth.llm.text import utf8
 
 END = "\r\n\r\n"
+#: What the text writer puts after each record: a compressed member without content.
+_NOTHING = gzip.compress(b"", mtime=0)
+_CHUNK = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = pa.schema(
     [
@@ -41,7 +50,7 @@ def with_originals(pages: DataFrame, least_bytes: int = 100, captured: str | Non
     ``original`` is the smallest id among pages with an equal payload of ``least_bytes`` or more; it is
     null on that page itself and on pages without equals. Null html is an empty payload. ``captured``
     names the column that has the time of capture. Where it is null, and without such a column, pages
-    are dated by their ids, one second each from the start of 2000.
+    are dated by their ids, one second each from the start of 2000. Repeated rows are archived each.
     """
     by_id = F.timestamp_seconds(F.lit(946_684_800) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1_000_000_000)))
     time = F.coalesce(F.col(captured).cast("timestamp"), by_id) if captured else by_id
@@ -65,6 +74,12 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), clean, F.lit("\r\n")), F.lit(""))
 
 
+@arrow_udf(T.BinaryType())
+def _compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for records in batches:
+        yield pa.array([gzip.compress(x.as_py(), 6, mtime=0) for x in records], pa.binary())
+
+
 def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000, captured: str | None = None) -> None:
     """Write one WARC record per page to compressed files under ``path``, dated by the column ``captured``."""
     rows = with_originals(pages, captured=captured)
@@ -84,11 +99,10 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 2000, ca
         _field("WARC-Profile", F.when(revisit, _PROFILE)),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _field("Content-Length", F.octet_length("response").cast("string")),
-        F.lit("\r\n"), F.col("response"),
+        F.lit("\r\n"), F.col("response"), F.lit(END),
     )
-    rows.withColumn("response", response).select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option(
-        "maxRecordsPerFile", records_per_file
-    ).text(path)
+    packed = rows.withColumn("response", response).select(_compressed(utf8(record)).cast("string").alias("value"))
+    packed.write.options(lineSep=_NOTHING.decode("latin-1"), encoding="ISO-8859-1", maxRecordsPerFile=records_per_file).text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -110,40 +124,44 @@ def _page(uri: str | None) -> int | None:
     return int(name) if name else None
 
 
-def _head(archive: BufferedReader) -> bytes:
-    """The lines up to a blank one, which is included; nothing at the end of the archive."""
-    lines = []
-    for line in archive:
-        lines.append(line)
-        if line == b"\r\n":
-            break
-    return b"".join(lines)
+def read_record(archive: BinaryIO, offset: int) -> tuple[bytes, int]:
+    """Unpack the record at ``offset`` of an archive; also returns where the next one begins."""
+    archive.seek(offset)
+    member, parts = zlib.decompressobj(wbits=31), []
+    while not member.eof:
+        chunk = archive.read(_CHUNK)
+        if not chunk:
+            raise ValueError(f"the record at {offset} is cut off")
+        parts.append(member.decompress(chunk))
+    return b"".join(parts), archive.tell() - len(member.unused_data)
 
 
 def read_archive(name: str, content: bytes) -> Iterator[dict]:
     """The captures of one archive; payloads are measured and digested as they stand in it.
 
     The archive is unpacked record by record, so memory follows its largest record. ``offset`` is the
-    record's place in the unpacked archive.
+    record's place in the file, from which ``read_record`` reads it.
     """
-    with BufferedReader(gzip.GzipFile(fileobj=BytesIO(content))) as archive:
-        at = 0
-        while head := _head(archive):
-            fields = _headers(head[:-4])
-            response = archive.read(int(fields["Content-Length"]))
-            if archive.read(4) != END.encode():
-                raise ValueError(f"{name}: the record at {at} doesn't end where its length says")
-            start = response.index(b"\r\n\r\n") + 4
-            payload, revisit = memoryview(response)[start:], fields["WARC-Type"] == "revisit"
-            yield {
-                "url_key": url_key(fields.get("WARC-Target-URI")), "url": fields.get("WARC-Target-URI"),
-                "captured": datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc),
-                "page_id": _page(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-                "payload_bytes": int(_headers(response[: start - 4])["Content-Length"]) if revisit else len(payload),
-                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
-                "refers_to": _page(fields.get("WARC-Refers-To")), "archive": name, "offset": at,
-            }
-            at += len(head) + len(response) + 4
+    archive, following = BytesIO(content), 0
+    while following < len(content):
+        at = following
+        record, following = read_record(archive, at)
+        if not record:
+            continue
+        head, _, response = record.partition(END.encode())
+        fields = _headers(head)
+        if len(response) != int(fields["Content-Length"]) + 4:
+            raise ValueError(f"{name}: the record at {at} doesn't end where its length says")
+        start = response.index(END.encode()) + 4
+        payload, revisit = memoryview(response)[start:-4], fields["WARC-Type"] == "revisit"
+        yield {
+            "url_key": url_key(fields.get("WARC-Target-URI")), "url": fields.get("WARC-Target-URI"),
+            "captured": datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=timezone.utc),
+            "page_id": _page(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
+            "payload_bytes": int(_headers(response[: start - 4])["Content-Length"]) if revisit else len(payload),
+            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
+            "refers_to": _page(fields.get("WARC-Refers-To")), "archive": name, "offset": at,
+        }
 
 
 def _sort_key(capture: dict) -> tuple:
@@ -218,7 +236,7 @@ def capture_history(spark: SparkSession, path: str, captures_per_range: int = 50
     another, so the partitions of the result make up one ordered history. An empty folder of archives
     gives an empty result.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
+    archives = spark.read.format("binaryFile").load(path).select("path", "content")
     runs = written(archives.mapInArrow(_sorted_runs, _DDL), "capture_runs")
     ranges = max(1, -(-runs.count() // captures_per_range))
     return runs.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInArrow(_merged, _DDL)

@@ -35,14 +35,21 @@ def test_capture_times_come_from_the_named_column_only(spark, scratch):
         assert sorted(r.captured.year for r in warc.capture_history(spark, f"{scratch}/{name}").collect()) == years
 
 
-def test_records_stand_at_their_offsets_and_broken_archives_are_refused(spark, scratch):
+def test_records_are_read_from_their_offsets_and_broken_archives_are_refused(spark, scratch):
     pages = spark.sql("select id page_id, 'http://a.example' url, repeat('é\\r\\n', 60 * cast(id as int)) html from range(4)").coalesce(1)
     warc.write_archives(pages, f"{scratch}/archives")
-    (path,) = Path(f"{scratch}/archives").glob("*.gz")
-    captures, whole = list(warc.read_archive("x", path.read_bytes())), gzip.decompress(path.read_bytes())
-    assert len(captures) == 4 and all(f"<urn:page:{c['page_id']}>" in whole[c["offset"] :].decode().split("\r\n")[2] for c in captures)
-    with pytest.raises(ValueError):
-        list(warc.read_archive("x", gzip.compress(whole[:-30])))
+    (path,) = Path(f"{scratch}/archives").glob("part-*")
+    captures = list(warc.read_archive("x", path.read_bytes()))
+    assert len(captures) == 4
+    with path.open("rb") as archive:
+        for c in reversed(captures):
+            record, _ = warc.read_record(archive, c["offset"])
+            assert f"<urn:page:{c['page_id']}>" in record.decode().split("\r\n")[2] and record.endswith("é\r\n".encode() * 60 * c["page_id"] + b"\r\n\r\n")
+    whole = gzip.decompress(path.read_bytes())
+    assert whole.count(b"WARC/1.1\r\n") == 4
+    for broken in (path.read_bytes()[:-30], gzip.compress(whole[:-30])):
+        with pytest.raises(ValueError):
+            list(warc.read_archive("x", broken))
     assert list(warc.read_archive("x", b"")) == []
 
 

@@ -106,6 +106,10 @@ def test_secrets_match_python_regular_expressions(corpus):
 
 def test_trigram_queries():
     assert set(secrets.trigram_query(r"(?i:token|key)=[a-z]+")) == {frozenset({"ey=", "key"}), frozenset({"en=", "ken", "oke", "tok"})}
+    assert set(secrets.trigram_query(r"x+(?:ab|cd)\x2Ee?[^f]")) == {frozenset({"ab."}), frozenset({"cd."})}
+    assert secrets.trigram_query(r"a\dB[c]d{2}") == []
+    with pytest.raises(ValueError):
+        secrets.trigram_query(r"(?=abc)d")
     assert secrets.trigram_query(r"[0-9a-f]{32,}") == secrets.trigram_query(r"ab?[xy]") == []
 
 
