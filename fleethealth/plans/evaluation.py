@@ -9,6 +9,7 @@ from fleethealth import session
 from fleethealth.functions import fallback_probability, predicted_label
 from fleethealth.modeling.training import training_rows
 from fleethealth.operators import evaluation as E
+from fleethealth.operators.calibration import risk_calibration
 from fleethealth.operators.drift import feature_drift
 from fleethealth.operators.features import feature_matrix
 from fleethealth.plans.features import FEATURE_MATRIX_SQL
@@ -80,6 +81,23 @@ FROM r GROUP BY dataset
 """
 
 
+def fallback_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often machines with each fallback score really failed within the horizon, per dataset."""
+    return risk_calibration(fallback_scored_history(spark, tables_dir), [DATASET])
+
+
+FALLBACK_RISK_CALIBRATION_SQL = f"""
+WITH s AS (SELECT dataset, least(CAST(floor(score * 50) AS INTEGER) + 1, 50) AS step, count(*) AS readings,
+    CAST(sum(label) AS BIGINT) AS failures, avg(score) AS mean_score FROM {_SCORED_SQL} GROUP BY 1, 2),
+stretches AS (SELECT a.dataset, a.step AS first, z.step AS last, sum(m.failures) / sum(m.readings) AS rate
+  FROM s a JOIN s z ON a.dataset = z.dataset AND a.step <= z.step JOIN s m ON m.dataset = a.dataset AND m.step BETWEEN a.step AND z.step GROUP BY 1, 2, 3),
+lowest AS (SELECT s.dataset, s.step, first, min(rate) AS rate FROM s JOIN stretches t ON s.dataset = t.dataset AND s.step BETWEEN first AND last GROUP BY 1, 2, 3)
+SELECT s.dataset, s.step, CAST(s.step - 1 AS DOUBLE) / 50 AS lower, CAST(s.step AS DOUBLE) / 50 AS upper, readings, failures, mean_score,
+  failures / readings AS failure_rate, max(rate) AS calibrated
+FROM s JOIN lowest l ON s.dataset = l.dataset AND s.step = l.step GROUP BY ALL
+"""
+
+
 def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return read_table(spark, tables_dir, "prediction_logs")
