@@ -47,11 +47,16 @@ def model_version_daily_risk(predictions: DataFrame, critical: float = CRITICAL_
 
 
 def daily_active_units(telemetry: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact distinct readings and a HyperLogLog++ estimate of distinct units."""
-    return telemetry.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.countDistinct("id").alias("readings"),
-        F.approx_count_distinct(UNIT, rsd).alias("units"),
-    )
+    """Per UTC day: exact distinct readings and a HyperLogLog++ estimate of distinct units.
+
+    Readings and units are counted apart. In one aggregate, Spark would keep a sketch of the day's units
+    for every single reading.
+    """
+    by_day = telemetry.groupBy(F.to_date("timestamp").alias("day"))
+    readings = by_day.agg(F.countDistinct("id").alias("readings"))
+    units = by_day.agg(F.approx_count_distinct(UNIT, rsd).alias("units"))
+    both = readings.unionByName(units, allowMissingColumns=True)
+    return both.groupBy("day").agg(F.max("readings").alias("readings"), F.max("units").alias("units"))
 
 
 def unit_status_transitions(

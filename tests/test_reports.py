@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleethealth.operators import history as HI
+from fleethealth.operators import reports as R
 from fleethealth.plans import evaluation as pe
 from fleethealth.plans import loading as pl
 from fleethealth.plans import models as pm
@@ -99,3 +100,14 @@ def test_feed_report_and_parse_agree(spark, sf001):
 def test_select_best_model_job(spark, sf0001):
     row = pm.select_best_model(spark, sf0001).collect()
     assert len(row) == 1 and row[0].model in ("random_forest", "boosted_trees") and 0 <= row[0].f1 <= 1
+
+
+def test_active_units_keep_no_sketch_per_reading(spark, sf001):
+    telemetry = read_table(spark, sf001, "telemetry_logs")
+    daily = R.daily_active_units(telemetry)
+    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    sketched = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketched and not any("id#" in line.split("functions=")[0] for line in sketched)
+    exact = {r.day: r for r in telemetry.groupBy(F.to_date("timestamp").alias("day")).agg(F.countDistinct("id").alias("readings"), F.countDistinct("unit_number").alias("units")).collect()}
+    got = daily.collect()
+    assert len(got) == len(exact) > 0 and all(r.readings == exact[r.day].readings and abs(r.units - exact[r.day].units) <= max(1, 0.05 * exact[r.day].units) for r in got)
