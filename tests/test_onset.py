@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from fleethealth.operators import onset
 from fleethealth.operators.onset import drift_onset
 from fleethealth.schemas import MODEL_SENSORS
 from fleethealth.sources.tables import read_table
@@ -47,3 +48,11 @@ def test_drift_onset_does_not_depend_on_the_buckets(spark, data_root, folder, bu
     got = drift_onset(telemetry, history, bucket_cycles=bucket_cycles).collect()
     expected = _expected(telemetry.toPandas(), history.toPandas())
     assert len(got) == len(expected) > 0 and {tuple(r) for r in got} == expected
+
+
+def test_drift_onset_goes_through_many_units_at_once(spark, sf0001, monkeypatch):
+    telemetry, history = (read_table(spark, sf0001, name) for name in ("telemetry_logs", "run_history"))
+    together = {tuple(r) for r in drift_onset(telemetry, history, bucket_cycles=40).collect()}
+    monkeypatch.setattr(onset, "_ROWS_AT_ONCE", 50)
+    apart = {tuple(r) for r in drift_onset(telemetry, history, bucket_cycles=40).collect()}
+    assert len(together) > 0 and together == apart
