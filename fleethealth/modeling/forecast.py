@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleethealth.modeling.training import TRAINING_PARTITIONS, history_row_key
+from fleethealth.modeling.training import history_row_key, training_partitions
 from fleethealth.operators.features import feature_matrix
 from fleethealth.operators.labels import HISTORY_KEYS, remaining_useful_life
 from fleethealth.schemas import CYCLE, MODEL_FEATURES
@@ -26,7 +26,7 @@ def fit_remaining_life(history: DataFrame, trees: int = 60, max_depth: int = 10,
     """A forest that predicts remaining life from the model features of one reading."""
     labelled = remaining_useful_life(history.filter(F.col(CYCLE).isNotNull()).withColumn("_row", history_row_key(history)))
     rows = _filled(feature_matrix(labelled, keys=HISTORY_KEYS, tie_col="_row", extra=["rul"]))
-    rows = rows.repartition(TRAINING_PARTITIONS, *HISTORY_KEYS, "_row").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.repartition(training_partitions(history), *HISTORY_KEYS, "_row").persist(StorageLevel.MEMORY_AND_DISK)
     forest = RandomForestRegressor(labelCol="rul", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=5, seed=seed)
     try:
         return Pipeline(stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features"), forest]).fit(rows)

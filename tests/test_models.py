@@ -72,3 +72,14 @@ def test_no_model_means_fallback(spark, sf0001):
     scored = score_features(feats, None, None)
     row = scored.agg(F.count_if(F.col("model_version") != "fallback"), F.max("failure_probability")).first()
     assert row[0] == 0 and row[1] <= 1.0
+
+
+def test_training_partitions_follow_the_history(spark, sf0001, monkeypatch):
+    history = read_table(spark, sf0001, "run_history")
+    assert TR.training_partitions(history) == TR.TRAINING_PARTITIONS
+    monkeypatch.setattr(TR, "PARTITION_ROWS", 20)
+    data = TR.prepare_training_data(history)
+    try:
+        assert data.train.rdd.getNumPartitions() == -(-history.count() // 20) > TR.TRAINING_PARTITIONS
+    finally:
+        data.release()
