@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleethealth.functions import nan_to_null
 from fleethealth.operators.frames import rolling_mean, rolling_std
 from fleethealth.schemas import CYCLE, MODEL_SENSORS, ROLL_SIZE, UNIT, roll_mean_name, roll_std_name
-from fleethealth.streaming.sinks import Snapshots, batch_folder, read_batches, write_batch
+from fleethealth.streaming.sinks import Snapshots, batch_folder, last_batch, read_batches, write_batch
 
 CARRIED = ["op_setting_1", "op_setting_2"]
 
@@ -45,15 +45,18 @@ def unseen(rows: DataFrame, path: str, batch_id: int, redelivery: dt.timedelta |
     With ``redelivery``, copies are taken to come while the newest reading is at most so much younger;
     what is older isn't looked up any more.
     """
-    rows = rows.dropDuplicates(["id"])
+    distinct = rows.dropDuplicates(["id"])
+    if last_batch(rows.sparkSession, path, batch_id) is None:
+        return distinct
     earlier = read_batches(rows.sparkSession, path, output_schema(), before=batch_id)
+    # Copies don't move the bounds, so these need no shuffle.
     low, high, since, until = rows.agg(F.min("id"), F.max("id"), F.min("timestamp"), F.max("timestamp")).first()
-    if earlier is None or low is None:
-        return rows
+    if low is None:
+        return distinct
     if redelivery is not None:
         since = max(since, until - redelivery)
     known = earlier.filter(F.col("id").between(low, high) & F.col("timestamp").between(F.lit(since), F.lit(until)))
-    return rows.join(known.select("id"), "id", "left_anti")
+    return distinct.join(known.select("id"), "id", "left_anti")
 
 
 def with_frames(new: DataFrame, before: DataFrame | None, sensors: Sequence[str] = MODEL_SENSORS, size: int = ROLL_SIZE) -> DataFrame:

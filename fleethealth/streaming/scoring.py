@@ -3,7 +3,8 @@
 The published model is looked up at the start of every micro-batch, so a retrained model is
 picked up between batches without restarting the stream. Late readings are not scored. Each
 batch writes its predictions and alerts to a folder of its own, once, so a replayed batch leaves
-exactly one copy. Prediction and alert ids are the reading id: one prediction per reading.
+exactly one copy. Alerts are raised from the predictions as logged, so the two agree even if a model
+was published before the replay. Prediction and alert ids are the reading id: one prediction per reading.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from fleethealth.modeling import registry
 from fleethealth.modeling.scoring import SCORE_COLUMNS, score_features
 from fleethealth.schemas import UNIT
 from fleethealth.streaming.features import feature_batch
-from fleethealth.streaming.sinks import Snapshots, write_batch
+from fleethealth.streaming.sinks import Snapshots, batch_folder, write_batch
 
 
 def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str | None = None) -> None:
@@ -27,20 +28,18 @@ def score_batch(features: DataFrame, batch_id: int, out: str, registry_root: str
     fresh = features.filter(~F.col("late"))
     bundle = registry.current_bundle(spark, registry_root)
     if bundle is None:
-        scored = score_features(fresh, None, None)
+        scored = score_features(fresh, None, None, keep=["timestamp"])
     else:
         version, model, names = bundle
-        scored = score_features(fresh, model, version, names)
-    scored = scored.join(fresh.select(F.col("id").alias("telemetry_id"), "timestamp"), "telemetry_id").persist()
-    try:
-        write_batch(scored.select(*SCORE_COLUMNS, "timestamp"), f"{out}/predictions", batch_id)
-        alerts = scored.filter(F.col("severity").isNotNull()).select(
-            F.col("telemetry_id").alias("id"), "timestamp", UNIT, "severity",
-            alert_message(F.col("severity"), F.col(UNIT)).alias("message"), F.lit(False).alias("resolved"),
-        )
-        write_batch(alerts, f"{out}/alerts", batch_id)
-    finally:
-        scored.unpersist()
+        scored = score_features(fresh, model, version, names, keep=["timestamp"])
+    scored = scored.select(*SCORE_COLUMNS, "timestamp")
+    write_batch(scored, f"{out}/predictions", batch_id)
+    logged = spark.read.schema(scored.schema).parquet(batch_folder(f"{out}/predictions", batch_id))
+    alerts = logged.filter(F.col("severity").isNotNull()).select(
+        F.col("telemetry_id").alias("id"), "timestamp", UNIT, "severity",
+        alert_message(F.col("severity"), F.col(UNIT)).alias("message"), F.lit(False).alias("resolved"),
+    )
+    write_batch(alerts, f"{out}/alerts", batch_id)
 
 
 def stream_score_and_alert(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, registry_root: str | None = None,

@@ -15,7 +15,7 @@ from fleethealth.streaming import gaps as SG
 from fleethealth.streaming import scoring as SS
 from fleethealth.streaming import summaries as SM
 from fleethealth.streaming import unscored as SU
-from fleethealth.streaming.sinks import Snapshots, file_stream
+from fleethealth.streaming.sinks import Snapshots, file_stream, write_batch
 from fleethealth.sources.logs import child_names
 from fleethealth.sources.tables import read_table
 from oracle import compare
@@ -173,6 +173,16 @@ def test_score_batch_replay_is_idempotent(spark, scratch):
     assert preds.filter(F.col("model_version") != "fallback").count() == 0
 
 
+def test_alerts_follow_the_predictions_that_were_logged(spark, scratch):
+    # Made up: a batch was cut off after its predictions. By cycle count, the reading would now raise nothing.
+    columns = "telemetry_id long, unit_number int, failure_probability double, predicted_label int, model_version string, severity string, timestamp timestamp_ntz"
+    write_batch(spark.createDataFrame([(1, 7, 0.8, 1, "v1", "CRITICAL", T0)], columns), f"{scratch}/predictions", 0)
+    reading = {"id": 1, "unit_number": 7, "time_in_cycles": 3, "timestamp": T0, "late": False}
+    SS.score_batch(spark.createDataFrame([reading], SF.output_schema()), 0, scratch, registry_root=f"{scratch}/no-registry")
+    assert [(a.id, a.timestamp, a.severity) for a in spark.read.parquet(f"{scratch}/alerts").collect()] == [(1, T0, "CRITICAL")]
+    assert [p.model_version for p in SS.streamed_predictions(spark, scratch).collect()] == ["v1"]
+
+
 def _streamed(spark, job, tables, scratch):
     """The last summary of ``job`` over tables whose rows come in mixed order, in three files each."""
     sources = {}
