@@ -41,6 +41,8 @@ MOST_FREQUENT = 1_000_000
 #: Tokens that one task counts at once.
 _RANGE_TOKENS = 1 << 21
 _SKETCH_WORDS = 8
+#: Keys before each frequent one by which two sets tell whether they have met already.
+_EARLIER_KEYS = 8
 _SIGNATURE = "struct<n:int, hash:bigint, bits:binary, sketch:array<bigint>, n_rare:int, rare:array<bigint>, pairs:array<bigint>>"
 _SIGNATURE_TYPE = pa.struct(
     [("n", pa.int32()), ("hash", pa.int64()), ("bits", pa.binary()), ("sketch", pa.list_(pa.int64())), ("n_rare", pa.int32()), ("rare", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64()))]
@@ -192,7 +194,9 @@ class Similar:
     def frequent_keys(self) -> DataFrame:
         """Sets listed under their pairs of frequent tokens, with the set that has the fewest rare ones as ``centre``."""
         listed = self.documents.where(F.size("pairs") > 0).select(*SET, "sketch", "n_rare", "pairs").dropDuplicates(SET)
-        members = written(listed.select(F.explode("pairs").alias("key"), *SET, "sketch", F.col("n_rare").alias("pos")), "frequent_keys")
+        keys = listed.select(F.posexplode("pairs").alias("at", "key"), *SET, "sketch", F.col("n_rare").alias("pos"), "pairs")
+        earlier = F.slice("pairs", F.greatest(F.col("at") - _EARLIER_KEYS, F.lit(0)) + 1, F.least("at", F.lit(_EARLIER_KEYS)))
+        members = written(keys.select("key", *SET, "sketch", "pos", earlier.alias("earlier")), "frequent_keys")
         centres = members.groupBy("key").agg(F.min(F.struct("pos", *SET, "sketch")).alias("centre"), F.count("*").alias("members")).where("members > 1")
         return written(members.join(centres.drop("members"), "key"), "frequent_members")
 
@@ -205,17 +209,20 @@ class Similar:
     def between_groups(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """Pairs of sets under one key that aren't known to belong to one group.
 
-        In each key, the sets of all groups but the centre's are compared with everything else.
+        In each key, the sets of all groups but the centre's are compared with everything else. Near copies
+        share hundreds of keys, in the same order. They are paired only where none of the keys just before
+        is shared too, which always holds for the first key that two sets have in common.
         """
         own = F.struct(*SET)
-        named = looked_up(members, roots, own == F.col("node"), "left").select("key", *SET, "sketch", "pos", F.coalesce("root", own).alias("group"))
+        named = looked_up(members, roots, own == F.col("node"), "left").select("key", *SET, "sketch", "pos", "earlier", F.coalesce("root", own).alias("group"))
         named = written(named, "frequent_groups")
         mixed = named.groupBy("key").agg(F.min_by("group", F.struct("pos", *SET)).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
         sided = written(named.join(mixed.select("key", "main"), "key"), "mixed_keys")
         x, y = sided.where("group <> main").alias("x"), sided.alias("y")
         once = (F.col("y.group") == F.col("y.main")) | (F.struct("x.n", "x.hash") < F.struct("y.n", "y.hash"))
         apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group")) & once
-        return x.join(y, apart & _within(self.percent) & _sketches_near("x", "y", self.percent)).select(*_pair("x", "y")).distinct()
+        first = ~F.arrays_overlap("x.earlier", "y.earlier")
+        return x.join(y, apart & _within(self.percent) & _sketches_near("x", "y", self.percent) & first).select(*_pair("x", "y"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are alike by ``percent``, counted token by token."""
@@ -260,7 +267,7 @@ class Similar:
         members = self.frequent_keys()
         links = self.verified(self.sharing_rare_tokens().union(self.near_centres(members)).distinct())
         roots = component_roots(links)
-        more = self.verified(self.between_groups(members, roots))
+        more = self.verified(self.between_groups(members, roots).distinct())
         return roots if more.isEmpty() else component_roots(links.union(more))
 
 

@@ -7,8 +7,11 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleethealth.llm import audit, jaccard, search
+from fleethealth.llm.storage import identified
+from fleethealth.llm.text import utf8
 
 RNG = random.Random(11)
 WORDS = [f"w{k}é" for k in range(300)]
@@ -105,6 +108,18 @@ def test_similar_documents_match_brute_force(corpus, monkeypatch, least_frequent
     assert got == expected_components(rows)
 
 
+def test_near_copies_are_paired_about_once(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard, "LEAST_FREQUENT", 3)
+    base = text(600)
+    rows = list(enumerate(edited(base, 8) for _ in range(30)))
+    docs = identified(corpus(rows)).select("doc_id", "id", "copy", utf8(F.col("text")).alias("data"))
+    similar = jaccard.Similar(docs, 5, 80)
+    nobody = similar.sets.select(F.struct(*jaccard.SET).alias("node"), F.struct(*jaccard.SET).alias("root")).limit(0)
+    pairs = Counter((r.a, r.b) for r in similar.between_groups(similar.frequent_keys(), nobody).collect())
+    assert len(pairs) > 100
+    assert sum(pairs.values()) < 2 * len(pairs)
+
+
 def test_prefixes_let_all_similar_sets_meet():
     rng = random.Random(5)
     import numpy as np
