@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleethealth.modeling.training import history_row_key, training_partitions
-from fleethealth.operators.features import feature_matrix
+from fleethealth.operators.features import feature_matrix, latest_features
 from fleethealth.operators.labels import HISTORY_KEYS, remaining_useful_life
 from fleethealth.schemas import CYCLE, MODEL_FEATURES
 
@@ -36,8 +36,6 @@ def fit_remaining_life(history: DataFrame, trees: int = 60, max_depth: int = 10,
 
 def forecast_units(model: PipelineModel, readings: DataFrame, keys: Sequence[str], tie_col: str) -> DataFrame:
     """Each unit's last cycle and the life predicted from its reading there, never below zero."""
-    features = feature_matrix(readings.filter(F.col(CYCLE).isNotNull()), keys=keys, tie_col=tie_col, dedup=True)
-    last = features.groupBy(*keys).agg(F.max_by(F.struct(*MODEL_FEATURES), F.struct(CYCLE, tie_col)).alias("_f")).select(*keys, "_f.*")
-    return model.transform(_filled(last)).select(
+    return model.transform(_filled(latest_features(readings, keys, tie_col))).select(
         *keys, F.col(CYCLE).alias("last_cycle"), F.greatest("prediction", F.lit(0.0)).alias("predicted_rul")
     )
